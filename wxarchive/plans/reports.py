@@ -114,7 +114,8 @@ def parse_obs_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return _in(spark, folder).valid
+    """Rows with a value and a blank quality flag; rows with a NULL date are kept."""
+    return slices.valid_observations(_in(spark, folder).weather(), require_date=False)
 
 
 def slice_observations(spark: SparkSession, folder: str) -> DataFrame:

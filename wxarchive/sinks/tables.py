@@ -24,13 +24,6 @@ from wxarchive.functions.parsing import not_null
 
 LOAD_ID = "load_id"
 
-LEDGER = tables.TableSpec(
-    name="loaded_files",
-    ddl="file_path STRING, row_count BIGINT",
-    comment="Ledger of observation files taken by each load of the weather table.",
-    key=("file_path",),
-)
-
 
 def sql_string(text: str) -> str:
     """A Spark SQL string literal for arbitrary text: backslashes and quotes escaped."""
@@ -59,20 +52,40 @@ class Warehouse:
     def ensure_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
-    def ensure(self, spec: tables.TableSpec, partition_by: tuple[str, ...] = ()) -> str:
+    def ensure(
+        self,
+        spec: tables.TableSpec,
+        partition_by: tuple[str, ...] = (),
+        partition_types: dict[str, str] | None = None,
+    ) -> str:
         """Create the table if it is missing, with its declared schema and comment."""
         self.ensure_database()
+        existed = self.spark.catalog.tableExists(f"{self.database}.{spec.name}")
         parts = ""
         ddl = spec.ddl
         if partition_by:
-            ddl = ddl + ", " + ", ".join(f"{p} STRING" for p in partition_by)
+            types = partition_types or {}
+            ddl = ddl + ", " + ", ".join(f"{p} {types.get(p, 'STRING')}" for p in partition_by)
             parts = f" PARTITIONED BY ({', '.join(partition_by)})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({ddl}) USING parquet{parts} "
             f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(self.location(spec.name))}"
         )
+        if partition_by and not existed:
+            # Re-registering over data written earlier: list its partition folders once.
+            # A new table has no folder yet, and nothing to recover.
+            try:
+                self.spark.sql(f"ALTER TABLE {self.name(spec.name)} RECOVER PARTITIONS")
+            except Exception as err:
+                if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+                    raise
         return self.name(spec.name)
 
+    def add_partition(self, table: str, column: str, value) -> None:
+        """Register one written partition folder in the catalog."""
+        literal = sql_string(value) if isinstance(value, str) else str(int(value))
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({column} = {literal})")
+
     def table(self, spec: tables.TableSpec) -> DataFrame:
         """The published columns of a table (partition and helper columns left out)."""
         self.spark.sql(f"REFRESH TABLE {self.name(spec.name)}")
@@ -102,54 +115,65 @@ def refresh_table(wh: Warehouse, spec: tables.TableSpec, df: DataFrame) -> DataF
 # ---------------------------------------------------------------------------------------
 
 
-def ensure_weather(wh: Warehouse) -> None:
-    wh.ensure(tables.WEATHER, partition_by=(LOAD_ID,))
-    wh.ensure(LEDGER, partition_by=(LOAD_ID,))
+def ledger_spec(spec: tables.TableSpec) -> tables.TableSpec:
+    """The file ledger of a fact-shaped table."""
+    return tables.TableSpec(
+        name=f"{spec.name}_files",
+        ddl="file_path STRING, row_count BIGINT",
+        comment=f"Ledger of observation files taken by each load of {spec.name}.",
+        key=("file_path",),
+    )
+
+
+def ensure_weather(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> None:
+    wh.ensure(spec, partition_by=(LOAD_ID,))
+    wh.ensure(ledger_spec(spec), partition_by=(LOAD_ID,))
+
+
+def write_partition(wh: Warehouse, spec: tables.TableSpec, df: DataFrame, load_id: str, sort_by: tuple[str, ...] = ()) -> None:
+    """Write rows as partition ``load_id`` of a table, replacing that partition if it exists."""
+    wh.ensure(spec, partition_by=(LOAD_ID,))
+    rows = conform(df, spec).withColumn(LOAD_ID, F.lit(load_id))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*sort_by)
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_ID)
+        .parquet(wh.location(spec.name))
+    )
+    wh.add_partition(spec.name, LOAD_ID, load_id)
+    wh.spark.sql(f"REFRESH TABLE {wh.name(spec.name)}")
 
 
-def write_load(wh: Warehouse, weather_rows: DataFrame, load_id: str) -> None:
+def write_load(wh: Warehouse, weather_rows: DataFrame, load_id: str, spec: tables.TableSpec = tables.WEATHER) -> None:
     """Write one load of weather rows (and its file ledger) as partition ``load_id``.
 
     Rows are sorted by station and date inside each file so Parquet statistics skip
     row groups for station and date filters. Writing the same ``load_id`` again
     replaces it: the write is idempotent per load.
     """
-    ensure_weather(wh)
-    rows = conform(weather_rows, tables.WEATHER).withColumn(LOAD_ID, F.lit(load_id))
-    (
-        rows.sortWithinPartitions("station_id", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_ID)
-        .parquet(wh.location(tables.WEATHER.name))
-    )
+    ensure_weather(wh, spec)
+    write_partition(wh, spec, weather_rows, load_id, sort_by=("station_id", "date"))
     ledger = (
-        wh.spark.read.parquet(wh.location(tables.WEATHER.name))
+        wh.spark.read.parquet(wh.location(spec.name))
         .where(F.col(LOAD_ID) == load_id)
         .groupBy(F.col("source_file_path").alias("file_path"))
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .withColumn(LOAD_ID, F.lit(load_id))
-    )
-    (
-        ledger.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_ID)
-        .parquet(wh.location(LEDGER.name))
     )
-    wh.spark.sql(f"REFRESH TABLE {wh.name(tables.WEATHER.name)}")
-    wh.spark.sql(f"REFRESH TABLE {wh.name(LEDGER.name)}")
+    write_partition(wh, ledger_spec(spec), ledger, load_id)
 
 
-def read_load(wh: Warehouse, load_id: str) -> DataFrame:
-    """The published columns of one load of the weather table."""
-    path = wh.location(tables.WEATHER.name)
-    return wh.spark.read.parquet(path).where(F.col(LOAD_ID) == load_id).select(*tables.WEATHER.columns)
+def read_load(wh: Warehouse, load_id: str, spec: tables.TableSpec = tables.WEATHER) -> DataFrame:
+    """The published columns of one load of a fact-shaped table."""
+    path = wh.location(spec.name)
+    return wh.spark.read.parquet(path).where(F.col(LOAD_ID) == load_id).select(*spec.columns)
 
 
-def loaded_file_paths(wh: Warehouse) -> DataFrame:
+def loaded_file_paths(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> DataFrame:
     """Paths of files already taken by any load (from the ledger, not the fact table)."""
-    ensure_weather(wh)
-    return wh.spark.table(wh.name(LEDGER.name)).select("file_path").distinct()
+    ensure_weather(wh, spec)
+    return wh.table(ledger_spec(spec)).select("file_path").distinct()
 
 
 # ---------------------------------------------------------------------------------------
