@@ -201,7 +201,9 @@ def _destination_stats(
     )
 
 
-_RANK_ORDER = [F.col("_share").desc(), F.col("days_observed").desc(), F.col("station_id").asc()]
+def _rank_order() -> list[Column]:
+    """Share of days in the band, then days observed (both descending), then station id."""
+    return [F.col("_share").desc(), F.col("days_observed").desc(), F.col("station_id").asc()]
 
 
 def recommend_destinations(
@@ -222,8 +224,8 @@ def recommend_destinations(
     Names are joined only to the k chosen rows.
     """
     stats = _destination_stats(valid, years, (month,), low_f, high_f, min_pct)
-    top = stats.orderBy(*_RANK_ORDER).limit(k)
-    ranked = top.select("*", F.row_number().over(Window.orderBy(*_RANK_ORDER)).alias("rank"))
+    top = stats.orderBy(*_rank_order()).limit(k)
+    ranked = top.select("*", F.row_number().over(Window.orderBy(*_rank_order())).alias("rank"))
     attrs = stations.select("station_id", "station_name", "country_code", "state_code", "latitude", "longitude")
     out = ranked.join(attrs, "station_id", "left")
     out = with_state(with_country(out, countries), states)
@@ -251,7 +253,7 @@ def destinations_all_months(
 ) -> DataFrame:
     """The destination ranking for every calendar month at once: top k per month."""
     stats = _destination_stats(valid, years, tuple(range(1, 13)), low_f, high_f, min_pct)
-    w = Window.partitionBy("month").orderBy(*_RANK_ORDER)
+    w = Window.partitionBy("month").orderBy(*_rank_order())
     return (
         stats.select("*", F.row_number().over(w).alias("rank"))
         .where(F.col("rank") <= k)
@@ -289,7 +291,7 @@ def stations_active_per_year(valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
     return per_station.groupBy("element", "year").agg(
-        F.count(F.lit(1)).alias("station_count"), F.sum("_n").alias("row_count")
+        F.count("station_id").alias("station_count"), F.sum("_n").alias("row_count")
     )
 
 
