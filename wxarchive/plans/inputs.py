@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.operators import climate, dimensions, slices
+from wxarchive.operators.sizing import spread_if_narrow
 from wxarchive.sources import fixed_width, observations
 
 INPUT_TABLES = ("country_lines", "state_lines", "station_lines", "landed_files", "observation_rows", "table_docs")
@@ -30,7 +31,8 @@ class ArchiveInputs:
         self.folder = folder
 
     def raw(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.folder, name)
+        df = read_input(self.spark, self.folder, name)
+        return spread_if_narrow(df) if name == "observation_rows" else df
 
     # Dimensions ---------------------------------------------------------------------
 
