@@ -74,3 +74,23 @@ def test_published_columns_are_declared(spark, small, scratch_dir):
     loading.publish(spark, small, wh)
     for spec in tables.PUBLISHED:
         assert wh.table(spec).columns == spec.columns
+
+
+def test_reports_over_published_table_equal_raw_reports(spark, medium, scratch_dir):
+    from compare import diff_rows
+    from wxarchive.plans import reports
+    from wxarchive.plans.inputs import ArchiveInputs
+    from wxarchive.sinks.tables import write_clustered
+
+    path = f"{scratch_dir}/weather_by_year"
+    write_clustered(ArchiveInputs(spark, medium).weather(), path)
+    for fn in (reports.snowpack_trend, reports.station_coverage, reports.tmax_percentiles, reports.date_gaps,
+               reports.upsert_observations, reports.slice_observations):
+        raw = fn(spark, medium)
+        published = fn(spark, medium, weather_table=path)
+        assert published.columns == raw.columns
+        drop = [c for c in raw.columns if c == "ingested_at"]
+        assert diff_rows([tuple(r) for r in published.drop(*drop).collect()], [tuple(r) for r in raw.drop(*drop).collect()]) == []
+    plan = reports.keep_complete_stations(spark, medium, weather_table=path)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "PushedFilters: [IsNotNull(element), EqualTo(element,TMAX)" in plan and "GreaterThanOr" in plan

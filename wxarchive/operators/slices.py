@@ -39,6 +39,9 @@ def slice_observations(
             cond = cond & F.col("element").isin(list(element))
     if years is not None:
         cond = cond & year_range_filter(F.col("date"), years[0], years[1])
+        if "year" in weather.columns:
+            # A year-partitioned table: the same range on the partition column prunes folders.
+            cond = cond & F.col("year").between(years[0], years[1])
     if months is not None:
         cond = cond & F.month("date").isin(list(months))
     return weather.where(cond)

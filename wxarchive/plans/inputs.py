@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive.operators import climate, dimensions, slices
 from wxarchive.operators.sizing import spread_if_narrow
+from wxarchive.sinks import tables as store
 from wxarchive.sources import fixed_width, observations
 
 INPUT_TABLES = ("country_lines", "state_lines", "station_lines", "landed_files", "observation_rows", "table_docs")
@@ -26,9 +27,10 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class ArchiveInputs:
     """Lazy accessors for the raw inputs of one folder and the standard derived tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, weather_table: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.weather_table = weather_table
 
     def raw(self, name: str) -> DataFrame:
         df = read_input(self.spark, self.folder, name)
@@ -64,7 +66,13 @@ class ArchiveInputs:
     # Observations -------------------------------------------------------------------
 
     def weather(self, strict: bool = False) -> DataFrame:
-        """Weather rows of every loadable landed file (lenient parsing by default)."""
+        """Weather rows of every loadable landed file (lenient parsing by default).
+
+        With a published clustered table, its typed rows (with the ``year``
+        partition column) are read instead of parsing the raw rows again.
+        """
+        if self.weather_table is not None:
+            return store.read_clustered(self.spark, self.weather_table)
         return observations.parse_observations(self.raw("observation_rows"), self.raw("landed_files"), strict=strict)
 
     @cached_property

@@ -1,5 +1,10 @@
 """Report jobs over a folder of raw inputs: each takes ``(spark, folder)`` and returns a DataFrame.
 
+``weather_table`` optionally names a folder written by
+``sinks.tables.write_clustered`` (typed, partitioned by year, sorted by station and
+date); reports then read it instead of parsing the raw observation rows, and their
+date ranges prune year folders and reach the Parquet scan.
+
 Parameters are the archive's standard questions: the 1991-2020 climate period,
 an 80% coverage rule, TMAX for an unqualified "temperature", 65-80 degrees F for a
 comfortable destination and 10,000 feet for high elevation. The operator functions
@@ -10,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxarchive import codes
+from wxarchive import codes, tables
 from wxarchive.functions.calendar import month_days_over_years
 from wxarchive.functions.units import feet_to_metres
 from wxarchive.operators import analytics, climate, distribution, enrich, quality, slices
@@ -21,109 +26,113 @@ MIN_PCT = 80
 HIGH_ELEVATION_M = feet_to_metres(10_000)  # 3048.0
 
 
-def _in(spark: SparkSession, folder: str) -> ArchiveInputs:
-    return ArchiveInputs(spark, folder)
+def _in(spark: SparkSession, folder: str, weather_table: str | None = None) -> ArchiveInputs:
+    return ArchiveInputs(spark, folder, weather_table)
 
 
 # Station dimension reports -------------------------------------------------------------
 
 
-def stations_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def stations_by_country(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.stations_by_country(i.station_rows(), i.countries)
 
 
-def stations_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def stations_by_state(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.stations_by_state(i.stations, i.states)
 
 
-def stations_by_network(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.stations_by_network(_in(spark, folder).station_rows())
+def stations_by_network(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return analytics.stations_by_network(_in(spark, folder, weather_table).station_rows())
 
 
-def select_high_stations(spark: SparkSession, folder: str) -> DataFrame:
-    s = _in(spark, folder).stations
+def select_high_stations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    s = _in(spark, folder, weather_table).stations
     return slices.select_stations(s, state="CO", above_m=HIGH_ELEVATION_M).select("station_id", "station_name", "elevation")
 
 
-def select_network_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.network_memberships(_in(spark, folder).stations)
+def select_network_stations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return slices.network_memberships(_in(spark, folder, weather_table).stations)
 
 
-def us_states_only(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.us_states_only(_in(spark, folder).stations).select("station_id", "state_code", "station_name")
+def us_states_only(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return slices.us_states_only(_in(spark, folder, weather_table).stations).select("station_id", "state_code", "station_name")
 
 
-def stations_with_country(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def stations_with_country(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return enrich.with_country(i.stations.select("station_id", "country_code"), i.countries).select(
         "station_id", "country_code", "country"
     )
 
 
-def stations_with_state(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def stations_with_state(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return enrich.with_state(i.stations.select("station_id", "state_code"), i.states).select(
         "station_id", "state_code", "state"
     )
 
 
-def decode_station_id(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.decode_station_id(_in(spark, folder).station_rows())
+def decode_station_id(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return enrich.decode_station_id(_in(spark, folder, weather_table).station_rows())
 
 
-def orphan_station_countries(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def orphan_station_countries(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.orphan_keys(i.station_rows(), i.country_rows(), "country_code")
 
 
-def orphan_station_states(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def orphan_station_states(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.orphan_keys(i.station_rows(), i.state_rows(), "state_code")
 
 
-def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def primary_key_violations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.primary_key_violations(i.country_rows(), i.state_rows(), i.station_rows())
 
 
 # Observation views -----------------------------------------------------------------------
 
 
-def observations_metric(spark: SparkSession, folder: str) -> DataFrame:
-    w = enrich.with_units(_in(spark, folder).weather(), "metric")
+def observations_metric(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    w = enrich.with_units(_in(spark, folder, weather_table).weather(), "metric")
     return w.select("station_id", "date", "element", "data_value", "q_flag", "source_file_path", "value", "unit")
 
 
-def observations_imperial(spark: SparkSession, folder: str) -> DataFrame:
-    w = enrich.with_units(_in(spark, folder).weather(), "imperial")
+def observations_imperial(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    w = enrich.with_units(_in(spark, folder, weather_table).weather(), "imperial")
     return w.select("station_id", "date", "element", "data_value", "q_flag", "source_file_path", "value", "unit")
 
 
-def decode_flags(spark: SparkSession, folder: str) -> DataFrame:
-    w = _in(spark, folder).weather().select(
+def decode_flags(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    w = _in(spark, folder, weather_table).weather().select(
         "station_id", "date", "element", "m_flag", "q_flag", "s_flag", "source_file_path"
     )
     return enrich.decode_flags(w)
 
 
-def parse_obs_time(spark: SparkSession, folder: str) -> DataFrame:
-    w = _in(spark, folder).weather().select("station_id", "date", "element", "obs_time", "source_file_path")
+def parse_obs_time(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    w = _in(spark, folder, weather_table).weather().select("station_id", "date", "element", "obs_time", "source_file_path")
     return enrich.parse_obs_time(w)
 
 
-def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
+def valid_observations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
     """Rows with a value and a blank quality flag; rows with a NULL date are kept."""
-    return slices.valid_observations(_in(spark, folder).weather(), require_date=False)
+    rows = slices.valid_observations(_in(spark, folder, weather_table).weather(), require_date=False)
+    return rows.select(*tables.WEATHER.columns)
 
 
-def slice_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.slice_observations(_in(spark, folder).weather(), element="TMAX", years=CLIMATE_PERIOD, months=(6, 7, 8))
+def slice_observations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    rows = slices.slice_observations(
+        _in(spark, folder, weather_table).weather(), element="TMAX", years=CLIMATE_PERIOD, months=(6, 7, 8)
+    )
+    return rows.select(*tables.WEATHER.columns)
 
 
-def observations_with_station(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def observations_with_station(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     w = i.weather().select("station_id", "date", "element", "data_value", "q_flag")
     cols = ["country_code", "latitude", "longitude", "elevation", "state_code", "station_name"]
     return enrich.with_station(w, i.stations, cols).select(
@@ -131,71 +140,71 @@ def observations_with_station(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def orphan_observation_stations(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def orphan_observation_stations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.orphan_keys(i.weather().select("station_id"), i.station_rows(), "station_id")
 
 
-def grain_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.grain_violations(_in(spark, folder).weather())
+def grain_violations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return quality.grain_violations(_in(spark, folder, weather_table).weather())
 
 
-def upsert_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.current_state(_in(spark, folder).weather())
+def upsert_observations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return analytics.current_state(_in(spark, folder, weather_table).weather())
 
 
-def element_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.element_inventory(_in(spark, folder).weather())
+def element_inventory(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return quality.element_inventory(_in(spark, folder, weather_table).weather())
 
 
-def quality_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_flag_summary(_in(spark, folder).weather())
+def quality_flag_summary(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return quality.quality_flag_summary(_in(spark, folder, weather_table).weather())
 
 
-def source_flag_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.source_flag_mix(_in(spark, folder).weather())
+def source_flag_mix(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return analytics.source_flag_mix(_in(spark, folder, weather_table).weather())
 
 
-def country_station_summary(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def country_station_summary(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.country_station_summary(i.stations, i.weather())
 
 
 # The three questions and trends ------------------------------------------------------
 
 
-def snowpack_trend(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def snowpack_trend(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.snowpack_trend(i.valid, i.stations, state="CO", above_m=HIGH_ELEVATION_M, month=1, min_pct=MIN_PCT)
 
 
-def snowpack_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def snowpack_trend_by_state(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.snowpack_trend(i.valid, i.stations, month=1, min_pct=MIN_PCT, by_state=True)
 
 
-def recommend_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def recommend_destinations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.recommend_destinations(
         i.valid, i.stations, i.countries, i.states, years=CLIMATE_PERIOD, month=2, low_f=65, high_f=80, min_pct=MIN_PCT, k=20
     )
 
 
-def destinations_all_months(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.destinations_all_months(_in(spark, folder).valid, years=CLIMATE_PERIOD, min_pct=MIN_PCT, k=20)
+def destinations_all_months(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return analytics.destinations_all_months(_in(spark, folder, weather_table).valid, years=CLIMATE_PERIOD, min_pct=MIN_PCT, k=20)
 
 
-def temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.temperature_trend(_in(spark, folder).valid, min_pct=MIN_PCT)
+def temperature_trend(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return analytics.temperature_trend(_in(spark, folder, weather_table).valid, min_pct=MIN_PCT)
 
 
-def temperature_trend_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def temperature_trend_by_country(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.temperature_trend(i.valid, i.stations, by="country_code", min_pct=MIN_PCT)
 
 
-def temperature_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def temperature_trend_by_state(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.temperature_trend(i.valid, i.stations, by="state_code", min_pct=MIN_PCT)
 
 
@@ -206,124 +215,124 @@ def _coverage(i: ArchiveInputs) -> DataFrame:
     return quality.station_coverage(i.valid, i.station_rows(), codes.CORE_ELEMENTS, CLIMATE_PERIOD)
 
 
-def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return _coverage(_in(spark, folder))
+def station_coverage(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return _coverage(_in(spark, folder, weather_table))
 
 
 def _tmax_coverage(i: ArchiveInputs) -> DataFrame:
     return quality.station_coverage(i.valid, i.station_rows(), ("TMAX",), CLIMATE_PERIOD)
 
 
-def most_complete_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.most_complete_stations(_tmax_coverage(_in(spark, folder)), k=20)
+def most_complete_stations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return quality.most_complete_stations(_tmax_coverage(_in(spark, folder, weather_table)), k=20)
 
 
-def most_complete_stations_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def most_complete_stations_by_state(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.most_complete_stations_by_state(_tmax_coverage(i), i.stations, k=5)
 
 
-def coverage_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def coverage_by_country(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return analytics.coverage_by_country(_tmax_coverage(i), i.stations, i.countries, min_pct=MIN_PCT)
 
 
-def keep_complete_stations(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def keep_complete_stations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     expected = month_days_over_years(CLIMATE_PERIOD[0], CLIMATE_PERIOD[1], 2)
     return quality.keep_complete_stations(i.valid, "TMAX", CLIMATE_PERIOD, 2, expected, MIN_PCT).select(
         "station_id", "date", "data_value"
     )
 
 
-def date_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.date_gaps(_in(spark, folder).valid)
+def date_gaps(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return quality.date_gaps(_in(spark, folder, weather_table).valid)
 
 
-def stations_active_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.stations_active_per_year(_in(spark, folder).valid)
+def stations_active_per_year(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return analytics.stations_active_per_year(_in(spark, folder, weather_table).valid)
 
 
 # Climate summaries ---------------------------------------------------------------------
 
 
-def daily_station_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _in(spark, folder).daily
+def daily_station_summary(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return _in(spark, folder, weather_table).daily
 
 
-def monthly_climate_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.monthly_climate_summary(_in(spark, folder).daily)
+def monthly_climate_summary(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.monthly_climate_summary(_in(spark, folder, weather_table).daily)
 
 
-def climate_normals(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.climate_normals(_in(spark, folder).daily, CLIMATE_PERIOD, MIN_PCT)
+def climate_normals(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.climate_normals(_in(spark, folder, weather_table).daily, CLIMATE_PERIOD, MIN_PCT)
 
 
-def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.temperature_anomalies(_in(spark, folder).daily, CLIMATE_PERIOD, MIN_PCT)
+def temperature_anomalies(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.temperature_anomalies(_in(spark, folder, weather_table).daily, CLIMATE_PERIOD, MIN_PCT)
 
 
-def annual_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.annual_extremes(_in(spark, folder).valid)
+def annual_extremes(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.annual_extremes(_in(spark, folder, weather_table).valid)
 
 
-def precipitation_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.precipitation_totals(_in(spark, folder).daily, MIN_PCT)
+def precipitation_totals(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.precipitation_totals(_in(spark, folder, weather_table).daily, MIN_PCT)
 
 
-def snow_season(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.snow_season(_in(spark, folder).daily)
+def snow_season(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.snow_season(_in(spark, folder, weather_table).daily)
 
 
-def frost_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.frost_dates(_in(spark, folder).daily)
+def frost_dates(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.frost_dates(_in(spark, folder, weather_table).daily)
 
 
-def heat_wave_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.heat_wave_runs(_in(spark, folder).daily, threshold_c=35.0, min_days=3)
+def heat_wave_runs(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.heat_wave_runs(_in(spark, folder, weather_table).daily, threshold_c=35.0, min_days=3)
 
 
-def degree_days(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.degree_days(_in(spark, folder).daily, base_f=65.0)
+def degree_days(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.degree_days(_in(spark, folder, weather_table).daily, base_f=65.0)
 
 
-def diurnal_range(spark: SparkSession, folder: str) -> DataFrame:
-    return climate.diurnal_range(_in(spark, folder).daily)
+def diurnal_range(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.diurnal_range(_in(spark, folder, weather_table).daily)
 
 
-def tmax_below_tmin(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.tmax_below_tmin(_in(spark, folder).daily)
+def tmax_below_tmin(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return quality.tmax_below_tmin(_in(spark, folder, weather_table).daily)
 
 
 # Distributions -------------------------------------------------------------------------
 
 
-def approx_stations_per_element_year(spark: SparkSession, folder: str) -> DataFrame:
-    return distribution.approx_stations_per_element_year(_in(spark, folder).valid)
+def approx_stations_per_element_year(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return distribution.approx_stations_per_element_year(_in(spark, folder, weather_table).valid)
 
 
-def approx_tmax_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return distribution.approx_tmax_quantiles(_in(spark, folder).valid)
+def approx_tmax_quantiles(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return distribution.approx_tmax_quantiles(_in(spark, folder, weather_table).valid)
 
 
-def tmax_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return distribution.tmax_percentiles(_in(spark, folder).valid)
+def tmax_percentiles(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return distribution.tmax_percentiles(_in(spark, folder, weather_table).valid)
 
 
 # Load reports --------------------------------------------------------------------------
 
 
-def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def ingest_audit(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.ingest_audit(i.raw("landed_files"), i.raw("observation_rows"), i.station_rows())
 
 
-def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def rejected_files(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.rejected_files(i.raw("landed_files"), i.raw("observation_rows"))
 
 
-def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    i = _in(spark, folder)
+def late_arrivals(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
     return quality.late_arrivals(i.raw("landed_files"), i.raw("observation_rows"), cutoff_days=7)
 
