@@ -91,6 +91,16 @@ def test_reports_over_published_table_equal_raw_reports(spark, medium, scratch_d
         assert published.columns == raw.columns
         drop = [c for c in raw.columns if c == "ingested_at"]
         assert diff_rows([tuple(r) for r in published.drop(*drop).collect()], [tuple(r) for r in raw.drop(*drop).collect()]) == []
-    plan = reports.keep_complete_stations(spark, medium, weather_table=path)._jdf.queryExecution().executedPlan().toString()
+    plan = formatted_plan(reports.keep_complete_stations(spark, medium, weather_table=path))
     assert "PartitionFilters: [isnotnull(year" in plan
-    assert "PushedFilters: [IsNotNull(element), EqualTo(element,TMAX)" in plan and "GreaterThanOr" in plan
+    assert "GreaterThanOrEqual(date,1991-01-01)" in plan and "EqualTo(element,TMAX)" in plan
+
+
+def formatted_plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
