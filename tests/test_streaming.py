@@ -67,3 +67,33 @@ def test_replayed_batch_adds_nothing(spark, scratch_dir):
     assert wh.table(tables.WEATHER).count() == 2
     assert sorted(tuple(r) for r in sinks[1].totals().collect()) == [("TMAX", 2000, 1), ("TMIN", 2000, 1)]
     assert sinks[2].table().count() == 2
+
+
+class FailOnce:
+    """Wraps a sink: on the first call for one batch id it writes, then fails like a lost driver."""
+
+    def __init__(self, sink, batch_id):
+        self.sink, self.batch_id, self.failed = sink, batch_id, False
+
+    def __call__(self, weather, files, batch_id):
+        self.sink(weather, files, batch_id)
+        if batch_id == self.batch_id and not self.failed:
+            self.failed = True
+            raise RuntimeError("made-up failure after the batch was written")
+
+
+def test_batch_failing_after_its_write_is_replayed_without_duplicates(spark, scratch_dir):
+    landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+    wh = Warehouse(spark, database="stream_fail", root=f"{scratch_dir}/wh")
+    for n in range(5):
+        write_csv(landing, f"csv/by_year/2000/f{n}.csv", HEADER, [f"S{n},2000010{n + 1},TMAX,{n},,,0,0700"], time.time() + n)
+    append = ingest.WeatherAppend(wh, "s")
+    counts = ingest.CountsByElementYear(wh, "s")
+    failing = [FailOnce(append, 1), FailOnce(counts, 1)]
+    try:
+        run(spark, landing, ckpt, failing)
+    except Exception:
+        pass
+    run(spark, landing, ckpt, [append, counts])
+    assert wh.table(tables.WEATHER).count() == 5
+    assert [tuple(r) for r in counts.totals().collect()] == [("TMAX", 2000, 5)]
