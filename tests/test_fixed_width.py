@@ -73,3 +73,17 @@ def test_strict_expression_raises_on_read(spark):
     df = fixed_width.stations_from_lines(lines(spark, [BLANK_LATITUDE]), strict=True)
     with pytest.raises(PySparkException):
         df.collect()
+
+
+def test_reading_fixed_width_files(spark, scratch_dir):
+    path = f"{scratch_dir}/stations.txt"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(STATION_LINES) + "\n")
+    rows = fixed_width.read_stations(spark, path, strict=False).collect()
+    assert len(rows) == 5 and rows[0]["wmo_id"] == 1234
+    countries = f"{scratch_dir}/countries.txt"
+    with open(countries, "w", encoding="utf-8") as fh:
+        fh.write("US United States\nCA Canada\n")
+    assert [tuple(r) for r in fixed_width.read_countries(spark, countries).collect()] == [
+        ("US", "United States"), ("CA", "Canada")
+    ]

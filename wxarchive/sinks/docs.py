@@ -81,6 +81,17 @@ def document_tables(wh: Warehouse, docs: DataFrame) -> DataFrame:
     return wh.spark.createDataFrame(result, STATUS_SCHEMA)
 
 
+def tag_table(spark: SparkSession, table: str, tags: dict[str, str]) -> str:
+    """Set ``tag.<name>`` properties on one table; return 'ok' or 'failed' (never raises on the table)."""
+    checked = {check_name(k, "tag name"): check_name(v, k) for k, v in tags.items()}
+    props = ", ".join(f"{sql_string('tag.' + k)} = {sql_string(v)}" for k, v in checked.items())
+    try:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
+        return "ok"
+    except Exception:
+        return "failed"
+
+
 def tag_tables(
     wh: Warehouse,
     table_names: tuple[str, ...],
@@ -98,14 +109,7 @@ def tag_tables(
         "area": check_name(area, "area"),
         "dir_name": check_name(dir_name, "dir_name"),
     }
-    props = ", ".join(f"{sql_string('tag.' + k)} = {sql_string(v)}" for k, v in tags.items())
-    out = []
-    for t in table_names:
-        try:
-            wh.spark.sql(f"ALTER TABLE {wh.name(t)} SET TBLPROPERTIES ({props})")
-            out.append((t, "ok"))
-        except Exception:
-            out.append((t, "failed"))
+    out = [(t, tag_table(wh.spark, wh.name(t), tags)) for t in table_names]
     return wh.spark.createDataFrame(out, "table_name string, status string")
 
 

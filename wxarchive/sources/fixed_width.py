@@ -67,6 +67,21 @@ def stations_from_lines(lines: DataFrame, strict: bool = True, keep_line: bool =
     return read_fixed_width(lines, tables.STATION_LAYOUT, strict=strict, keep_line=keep_line)
 
 
+def read_countries(spark: SparkSession, path: str) -> DataFrame:
+    """The country dimension from a fixed-width country file (or folder of files)."""
+    return countries_from_lines(read_lines(spark, path))
+
+
+def read_states(spark: SparkSession, path: str) -> DataFrame:
+    """The state and province dimension from a fixed-width state file."""
+    return states_from_lines(read_lines(spark, path))
+
+
+def read_stations(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """The station dimension from a fixed-width station file; ``strict`` fails on bad numbers."""
+    return stations_from_lines(read_lines(spark, path), strict=strict)
+
+
 def first_bad_station_line(lines: DataFrame) -> str | None:
     """The first line whose latitude, longitude or elevation text is not a number, if any.
 
