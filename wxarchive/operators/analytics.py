@@ -295,6 +295,27 @@ def stations_active_per_year(valid: DataFrame) -> DataFrame:
     )
 
 
+def station_inventory_by_decade(valid: DataFrame, stations: DataFrame, elements: tuple[str, ...]) -> DataFrame:
+    """Stations reporting each element per country and decade, to follow how the network grew.
+
+    Country is the station's country code; ids missing from the stations use the
+    first two characters of the id. Rows are reduced to one per station, element and
+    decade before they meet the station list.
+    """
+    per = (
+        valid.where(F.col("element").isin(list(elements)) & F.col("station_id").isNotNull())
+        .groupBy("station_id", "element", (F.floor(F.year("date") / 10) * 10).cast("int").alias("decade"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    side = broadcast_if_bounded(stations.select("station_id", F.col("country_code").alias("_cc")))
+    placed = per.join(side, "station_id", "left").withColumn(
+        "country_code", F.coalesce(F.col("_cc"), F.substring("station_id", 1, 2))
+    )
+    return placed.groupBy("country_code", "decade", "element").agg(
+        F.count(F.lit(1)).alias("station_count"), F.sum("_n").alias("row_count")
+    )
+
+
 def source_flag_mix(weather: DataFrame) -> DataFrame:
     """Rows and distinct stations per country code (from the id) and source flag, as stored."""
     per_station = (

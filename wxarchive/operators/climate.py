@@ -191,3 +191,69 @@ def diurnal_range(daily: DataFrame) -> DataFrame:
         .groupBy("station_id", F.month("date").alias("month"))
         .agg(F.avg(F.col("tmax_c") - F.col("tmin_c")).alias("mean_range_c"), F.count(F.lit(1)).alias("days"))
     )
+
+
+def precipitation_extremes(daily: DataFrame) -> DataFrame:
+    """Wettest day and longest dry spell per station and year.
+
+    The wettest day is the greatest daily precipitation, with its earliest date. A dry
+    spell is a maximal run of consecutive calendar days with 0 mm; a missing day or a
+    wet day ends it, and a spell counts in the year it starts.
+    """
+    rain = daily.where(F.col("prcp_mm").isNotNull()).select("station_id", "date", "prcp_mm")
+    wettest = rain.groupBy("station_id", F.year("date").alias("year")).agg(
+        F.max("prcp_mm").alias("max_prcp_mm"),
+        F.min_by(F.col("date"), F.struct(-F.col("prcp_mm"), F.col("date"))).alias("max_prcp_date"),
+    )
+    dry = rain.where(F.col("prcp_mm") == 0)
+    w = Window.partitionBy("station_id").orderBy("date")
+    spells = (
+        dry.withColumn("_anchor", F.date_sub(F.col("date"), F.row_number().over(w).cast("int")))
+        .groupBy("station_id", "_anchor")
+        .agg(F.min("date").alias("_start"), F.count(F.lit(1)).alias("_days"))
+        .groupBy("station_id", F.year("_start").alias("year"))
+        .agg(F.max("_days").cast("int").alias("longest_dry_spell_days"))
+    )
+    w_, s_ = wettest.alias("w"), spells.alias("s")
+    same = F.col("w.station_id").eqNullSafe(F.col("s.station_id")) & (F.col("w.year") == F.col("s.year"))
+    return w_.join(s_, same, "left").select(
+        F.col("w.station_id").alias("station_id"),
+        F.col("w.year").cast("int").alias("year"),
+        "max_prcp_mm",
+        "max_prcp_date",
+        F.coalesce(F.col("longest_dry_spell_days"), F.lit(0)).alias("longest_dry_spell_days"),
+    )
+
+
+def snow_depth_anomalies(valid: DataFrame, month: int = 1, min_pct: float = 80, min_years: int = 3) -> DataFrame:
+    """Mean snow depth of a month per station and year against the station's long-term mean for it.
+
+    A station-year counts when its distinct valid days reach ``min_pct`` percent of
+    the month. The long-term mean is the mean of the station's counted years (each
+    year weighted equally), defined when it has at least ``min_years`` of them.
+    """
+    rows = valid.where((F.col("element") == "SNWD") & (F.month("date") == month))
+    per_day = rows.groupBy("station_id", "date").agg(F.sum("data_value").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    yearly = (
+        per_day.groupBy("station_id", F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("_days"), F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+        .where(F.col("_days") * 100 >= F.lit(min_pct) * days_in_month(F.col("year"), F.lit(month)))
+        .select(
+            "station_id",
+            F.col("year").cast("int").alias("year"),
+            (F.col("_s") / F.col("_n").cast("double")).alias("mean_depth_mm"),
+        )
+    )
+    normals = (
+        yearly.groupBy("station_id")
+        .agg(F.avg("mean_depth_mm").alias("normal_depth_mm"), F.count(F.lit(1)).alias("_years"))
+        .where(F.col("_years") >= min_years)
+        .select("station_id", "normal_depth_mm")
+    )
+    return yearly.join(normals, "station_id").select(
+        "station_id",
+        "year",
+        "mean_depth_mm",
+        "normal_depth_mm",
+        (F.col("mean_depth_mm") - F.col("normal_depth_mm")).alias("anomaly_mm"),
+    )

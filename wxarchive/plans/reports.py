@@ -256,6 +256,19 @@ def stations_active_per_year(spark: SparkSession, folder: str, weather_table: st
 # Climate summaries ---------------------------------------------------------------------
 
 
+def precipitation_extremes(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.precipitation_extremes(_in(spark, folder, weather_table).daily)
+
+
+def snow_depth_anomalies(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    return climate.snow_depth_anomalies(_in(spark, folder, weather_table).valid, month=1, min_pct=MIN_PCT, min_years=3)
+
+
+def station_inventory_by_decade(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    i = _in(spark, folder, weather_table)
+    return analytics.station_inventory_by_decade(i.valid, i.stations, codes.CORE_ELEMENTS)
+
+
 def daily_station_summary(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
     return _in(spark, folder, weather_table).daily
 
