@@ -104,3 +104,17 @@ def formatted_plan(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
     return out.getvalue()
+
+
+def test_full_load_after_appends_keeps_each_file_once(spark, small, scratch_dir):
+    wh = Warehouse(spark, database="full_after_append", root=f"{scratch_dir}/wh")
+    counts = {r[0]: r[1] for r in loading.run_ingest(spark, small, wh).collect()}
+    loaded = loading.ingest_observations(spark, small, wh).count()
+    assert loaded == counts["weather"]
+    assert wh.table(tables.WEATHER).count() == counts["weather"]
+    again = {r[0]: r[1] for r in loading.run_ingest(spark, small, wh).collect()}
+    assert again == counts
+    assert loading.ingest_observations(spark, small, wh).count() == loaded
+    assert wh.table(tables.WEATHER).count() == loaded
+    dictionary = {(r["table_name"], r["column_name"]): r["status"] for r in docs.data_dictionary(wh).collect()}
+    assert dictionary[("weather", "station_id")] == "OK"

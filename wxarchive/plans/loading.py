@@ -64,11 +64,12 @@ def ingest_observations(
 ) -> DataFrame:
     """Load every loadable landed file into the weather table (lenient parsing); return its rows.
 
-    The whole landing is one load: running it again replaces that load's rows.
+    The whole landing is one load that rebuilds the table, so running it again, or
+    after incremental appends, leaves each file's rows in the table once.
     """
     wh = _wh(spark, wh)
     i = ArchiveInputs(spark, folder)
-    store.write_load(wh, i.weather(strict=False), load_id)
+    store.rebuild(wh, i.weather(strict=False), load_id)
     return store.read_load(wh, load_id)
 
 
@@ -79,7 +80,7 @@ def ingest_observations_strict(
     wh = _wh(spark, wh)
     i = ArchiveInputs(spark, folder)
     observations.check_strict(i.raw("observation_rows"), i.raw("landed_files"))
-    store.write_load(wh, i.weather(strict=True), load_id)
+    store.rebuild(wh, i.weather(strict=True), load_id)
     return store.read_load(wh, load_id)
 
 

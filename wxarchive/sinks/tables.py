@@ -6,14 +6,16 @@ Tables live in a database of the session catalog, as external Parquet tables at
 
 * Dimensions are replaced with ``insertInto(overwrite=True)``, which keeps table and
   column comments (``saveAsTable`` in overwrite mode would drop them).
-* The fact table is partitioned by a ``load_id``. Each load writes exactly one
-  ``load_id`` with dynamic partition overwrite, so a replayed load (a stream batch
-  after a failure, or the same batch load run again) replaces its own rows instead of
-  adding them a second time. A small ledger table records which files each load took.
+* The fact table is partitioned by a ``load_id``. Each incremental load writes
+  exactly one ``load_id`` with dynamic partition overwrite, so a replayed load (a
+  stream batch after a failure, or an append run again) replaces its own rows instead
+  of adding them a second time. A small ledger table records which files each load
+  took. A full load (``rebuild``) replaces every load at once.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,6 +166,43 @@ def write_load(wh: Warehouse, weather_rows: DataFrame, load_id: str, spec: table
     write_partition(wh, ledger_spec(spec), ledger, load_id)
 
 
+@contextmanager
+def _static_overwrite(spark: SparkSession):
+    """Make ``insertInto(overwrite=True)`` replace every partition while the block runs."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "static")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def rebuild(wh: Warehouse, weather_rows: DataFrame, load_id: str, spec: tables.TableSpec = tables.WEATHER) -> None:
+    """Replace the whole fact table (and its ledger) with one load of rows.
+
+    A full load rebuilds rather than appends, so it never duplicates files that
+    incremental loads took earlier. The overwrite goes through the catalog, which also
+    drops the partition entries of the replaced loads; comments and tags stay.
+    """
+    ensure_weather(wh, spec)
+    rows = conform(weather_rows, spec).withColumn(LOAD_ID, F.lit(load_id)).sortWithinPartitions("station_id", "date")
+    with _static_overwrite(wh.spark):
+        rows.write.insertInto(wh.name(spec.name), overwrite=True)
+        written = wh.spark.table(wh.name(spec.name)).where(F.col(LOAD_ID) == load_id)
+        ledger = (
+            written.groupBy(F.col("source_file_path").alias("file_path"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .withColumn(LOAD_ID, F.lit(load_id))
+        )
+        ledger.write.insertInto(wh.name(ledger_spec(spec).name), overwrite=True)
+    wh.spark.sql(f"REFRESH TABLE {wh.name(spec.name)}")
+    wh.spark.sql(f"REFRESH TABLE {wh.name(ledger_spec(spec).name)}")
+
+
 def read_load(wh: Warehouse, load_id: str, spec: tables.TableSpec = tables.WEATHER) -> DataFrame:
     """The published columns of one load of a fact-shaped table."""
     path = wh.location(spec.name)

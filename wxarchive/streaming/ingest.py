@@ -136,8 +136,10 @@ class CurrentStateMerge:
         merged = current_state(existing.drop("year").unionByName(incoming.drop("year")))
         merged = merged.withColumn("year", F.year("date")).checkpoint(eager=True)
         (
-            merged.repartition("year")
-            .sortWithinPartitions("station_id", "date")
+            # Range partitioning splits a year (and a station holding many of its rows)
+            # across tasks by date, so no single task writes a whole year.
+            merged.repartitionByRange("year", "station_id", "date")
+            .sortWithinPartitions("year", "station_id", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year")
