@@ -1,12 +1,15 @@
 """Load jobs: publish the dimensions and the fact table, document and tag them.
 
 Each job takes ``(spark, folder)`` (the folder of raw inputs) and an optional
-``Warehouse``; the default is database ``weather_archive`` under the session's
-warehouse directory. Jobs return the rows they published, read back from storage.
+``Warehouse``; the default is a database named after the input folder, under the
+session's warehouse directory. Jobs return the rows they published, read back from
+storage.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,18 @@ class UnparsableStationLine(ValueError):
     """A strict station load found a coordinate or elevation that is not a number."""
 
 
-def _wh(spark: SparkSession, wh: store.Warehouse | None) -> store.Warehouse:
-    return wh or store.Warehouse(spark)
+def default_warehouse(spark: SparkSession, folder: str) -> store.Warehouse:
+    """The warehouse used when a job gets only an input folder: a database named after the folder.
+
+    Two archives loaded in one session or warehouse directory never share tables or
+    a file ledger (their landed files can have the same relative paths).
+    """
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return store.Warehouse(spark, database=f"weather_archive_{tag}")
+
+
+def _wh(spark: SparkSession, wh: store.Warehouse | None, folder: str) -> store.Warehouse:
+    return wh or default_warehouse(spark, folder)
 
 
 # Dimensions ------------------------------------------------------------------------------
@@ -33,12 +46,12 @@ def _wh(spark: SparkSession, wh: store.Warehouse | None) -> store.Warehouse:
 
 def load_countries(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Replace the countries table with every line of the country file."""
-    return store.refresh_table(_wh(spark, wh), tables.COUNTRIES, ArchiveInputs(spark, folder).country_rows())
+    return store.refresh_table(_wh(spark, wh, folder), tables.COUNTRIES, ArchiveInputs(spark, folder).country_rows())
 
 
 def load_states(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Replace the states table with every line of the state file."""
-    return store.refresh_table(_wh(spark, wh), tables.STATES, ArchiveInputs(spark, folder).state_rows())
+    return store.refresh_table(_wh(spark, wh, folder), tables.STATES, ArchiveInputs(spark, folder).state_rows())
 
 
 def load_stations(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
@@ -47,13 +60,13 @@ def load_stations(spark: SparkSession, folder: str, wh: store.Warehouse | None =
     bad = fixed_width.first_bad_station_line(lines)
     if bad is not None:
         raise UnparsableStationLine(f"station line with a non-numeric coordinate or elevation: {bad!r}")
-    return store.refresh_table(_wh(spark, wh), tables.STATIONS, fixed_width.stations_from_lines(lines, strict=True))
+    return store.refresh_table(_wh(spark, wh, folder), tables.STATIONS, fixed_width.stations_from_lines(lines, strict=True))
 
 
 def load_stations_lenient(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Replace the stations table; numbers that do not parse become NULL."""
     rows = ArchiveInputs(spark, folder).station_rows(strict=False)
-    return store.refresh_table(_wh(spark, wh), tables.STATIONS, rows)
+    return store.refresh_table(_wh(spark, wh, folder), tables.STATIONS, rows)
 
 
 # The fact table ----------------------------------------------------------------------------
@@ -67,7 +80,7 @@ def ingest_observations(
     The whole landing is one load that rebuilds the table, so running it again, or
     after incremental appends, leaves each file's rows in the table once.
     """
-    wh = _wh(spark, wh)
+    wh = _wh(spark, wh, folder)
     i = ArchiveInputs(spark, folder)
     store.rebuild(wh, i.weather(strict=False), load_id)
     return store.read_load(wh, load_id)
@@ -77,7 +90,7 @@ def ingest_observations_strict(
     spark: SparkSession, folder: str, wh: store.Warehouse | None = None, load_id: str = FULL_LOAD
 ) -> DataFrame:
     """As ``ingest_observations``, but any bad date or value fails the load before anything is written."""
-    wh = _wh(spark, wh)
+    wh = _wh(spark, wh, folder)
     i = ArchiveInputs(spark, folder)
     observations.check_strict(i.raw("observation_rows"), i.raw("landed_files"))
     store.rebuild(wh, i.weather(strict=True), load_id)
@@ -107,7 +120,7 @@ def append_new_files(wh: store.Warehouse, rows: DataFrame, files: DataFrame) ->
 
 def write_clustered_weather(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Write the weather rows partitioned by year and sorted by station and date; return them read back."""
-    wh = _wh(spark, wh)
+    wh = _wh(spark, wh, folder)
     path = wh.location("weather_by_year")
     store.write_clustered(ArchiveInputs(spark, folder).weather(), path)
     return store.read_clustered(spark, path)
@@ -145,7 +158,7 @@ def run_ingest(
     Returns each published table's row count after the run. A second run with no new
     files changes no count, and comments survive the dimension refresh.
     """
-    wh = _wh(spark, wh)
+    wh = _wh(spark, wh, folder)
     publish(spark, folder, wh)
     i = ArchiveInputs(spark, folder)
     docs_sink.document_tables(wh, i.raw("table_docs"))
@@ -156,7 +169,7 @@ def run_ingest(
 
 def document_tables(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Publish the tables if needed, then apply the documentation table; one status per doc row."""
-    wh = _wh(spark, wh)
+    wh = _wh(spark, wh, folder)
     publish(spark, folder, wh)
     return docs_sink.document_tables(wh, ArchiveInputs(spark, folder).raw("table_docs"))
 
@@ -165,7 +178,7 @@ def tag_tables(
     spark: SparkSession, folder: str, wh: store.Warehouse | None = None, tags: dict[str, str] | None = None
 ) -> DataFrame:
     """Publish the tables if needed, then set the three tags on each; one status per table."""
-    wh = _wh(spark, wh)
+    wh = _wh(spark, wh, folder)
     publish(spark, folder, wh)
     t = {**DEFAULT_TAGS, **(tags or {})}
     return docs_sink.tag_tables(wh, tuple(s.name for s in tables.PUBLISHED), t["managed_by"], t["dir_name"], t["area"])
@@ -173,6 +186,6 @@ def tag_tables(
 
 def data_dictionary(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Run the whole load, then list every declared column with its type, comment and status."""
-    wh = _wh(spark, wh)
+    wh = _wh(spark, wh, folder)
     run_ingest(spark, folder, wh)
     return docs_sink.data_dictionary(wh)
