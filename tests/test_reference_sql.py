@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import os
+
 import pytest
 
 from compare import diff_rows, duckdb_rows
+from conftest import data_dir
 from wxarchive.plans import loading, reports
 from wxarchive.sinks.tables import Warehouse
 
@@ -14,14 +17,22 @@ SQL = sorted((Path(__file__).resolve().parents[1] / "wxarchive" / "plans" / "sql
 LOAD_JOBS = {"load_countries", "load_states", "load_stations", "load_stations_lenient", "run_ingest"}
 
 
+# sf0.01, and the small copy of the tables with NULLs, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("path", SQL, ids=[p.stem for p in SQL])
-def test_query_matches_reference_sql(spark, medium, path, scratch_dir):
+def test_query_matches_reference_sql(spark, folder, path, scratch_dir):
+    inputs = os.path.join(data_dir(), folder)
+    if not os.path.isdir(inputs):
+        pytest.skip(f"no {folder} tables")
     name = path.stem
     if name in LOAD_JOBS:
-        wh = Warehouse(spark, database=f"ref_{name}", root=f"{scratch_dir}/warehouse")
-        df = getattr(loading, name)(spark, medium, wh)
+        wh = Warehouse(spark, database=f"ref_{name}_{folder.replace('.', '_')}", root=f"{scratch_dir}/warehouse")
+        df = getattr(loading, name)(spark, inputs, wh)
     else:
-        df = getattr(reports, name)(spark, medium)
-    cols, ref = duckdb_rows(medium, path.read_text())
+        df = getattr(reports, name)(spark, inputs)
+    cols, ref = duckdb_rows(inputs, path.read_text())
     assert df.columns == cols
     assert diff_rows([tuple(r) for r in df.collect()], ref) == []
