@@ -19,16 +19,3 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the cluster has task slots.
-
-    A large input arrives in many more splits than task slots and is returned as it
-    is. A single big file with one row group arrives as one split, and everything up
-    to the first shuffle would run in one task; spreading it costs one shuffle of the
-    input and lets parsing use every core.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
