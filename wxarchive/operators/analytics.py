@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxarchive.functions.calendar import days_in_month, days_in_year, month_days_column, month_days_over_years
+from wxarchive.functions.calendar import days_in_month, days_in_year, month_days_column
 from wxarchive.functions.units import fahrenheit_to_tenths_c_bounds
 from wxarchive.operators.enrich import with_country, with_state
 from wxarchive.operators.sizing import broadcast_if_bounded
@@ -263,9 +263,6 @@ def destinations_all_months(
     )
 
 
-def expected_days_of_month(years: tuple[int, int], month: int) -> int:
-    return month_days_over_years(years[0], years[1], month)
-
 
 # ---------------------------------------------------------------------------------------
 # Coverage by place and activity

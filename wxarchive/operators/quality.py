@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions import parsing
-from wxarchive.functions.calendar import period_days, year_range_filter
+from wxarchive.functions.calendar import period_days
 from wxarchive.operators.sizing import broadcast_if_bounded
 from wxarchive.operators.slices import slice_observations, us_states_only
 from wxarchive.sources.observations import with_header_check
@@ -301,6 +301,3 @@ def late_arrivals(files: DataFrame, rows: DataFrame, cutoff_days: int = 7) -> Da
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
     )
 
-
-def year_slice(df: DataFrame, years: tuple[int, int]) -> DataFrame:
-    return df.where(year_range_filter(F.col("date"), years[0], years[1]))

@@ -16,9 +16,6 @@ from wxarchive.operators import climate, dimensions, slices
 from wxarchive.sinks import tables as store
 from wxarchive.sources import fixed_width, observations
 
-INPUT_TABLES = ("country_lines", "state_lines", "station_lines", "landed_files", "observation_rows", "table_docs")
-
-
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 

@@ -21,7 +21,7 @@ same id) leaves no duplicates:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,6 @@ from wxarchive.operators.slices import valid_observations
 from wxarchive.sinks import tables as store
 from wxarchive.sources import observations
 
-BatchSink = Callable[[DataFrame, int], None]
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)

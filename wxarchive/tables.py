@@ -16,8 +16,6 @@ class TableSpec:
     comment: str
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    extra_ddl: str = ""
 
     @property
     def schema(self) -> StructType:
