@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
+def data_dir() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 (and the small odd copy), from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 INPUTS = ("country_lines", "state_lines", "station_lines", "landed_files", "observation_rows", "table_docs")
 
 

@@ -10,13 +10,10 @@ import os
 import tempfile
 
 import pytest
+from compare import data_dir
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def sf(name: str) -> str:
     return os.path.join(data_dir(), name)
 

@@ -8,8 +8,7 @@ import os
 
 import pytest
 
-from compare import diff_rows, duckdb_rows
-from conftest import data_dir
+from compare import data_dir, diff_rows, duckdb_rows
 from wxarchive.plans import loading, reports
 from wxarchive.sinks.tables import Warehouse
 
