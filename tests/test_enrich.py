@@ -6,6 +6,7 @@ import datetime as dt
 
 from wxarchive.operators import enrich, slices
 
+# All rows below are made up for the tests: station "S", one day, chosen values and flags.
 D = dt.date(2000, 1, 1)
 WEATHER = "station_id string, date date, data_value bigint, element string, m_flag string, q_flag string, s_flag string, obs_time string"
 

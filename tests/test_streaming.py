@@ -24,6 +24,8 @@ def test_stream_loads_each_file_once(spark, scratch_dir):
     merge = ingest.CurrentStateMerge(wh)
     sinks = [ingest.WeatherAppend(wh, "s"), ingest.RejectedFilesLog(wh, "s"), counts, merge]
     now = time.time()
+    # Made-up observation files: a repeated row, a file lacking required columns, a late
+    # revision with an old modification time, a rewrite of a loaded file and a copy.
     write_csv(landing, "csv/by_year/2000/a.csv", HEADER, ["S1,20000101,TMAX,100,,,0,0700", "S1,20000101,TMAX,100,,,0,0700"], now)
     write_csv(landing, "csv/by_year/2001/b.csv", HEADER, ["S1,20010101,TMAX,110,,,0,0700"], now + 10)
     write_csv(landing, "csv/by_year/2001/bad.csv", "ID,DATE,ELEMENT,DATA_VALUE", ["S1,20010102,TMAX,5"], now + 20)
