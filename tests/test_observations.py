@@ -95,3 +95,31 @@ def test_csv_files_bind_fields_by_their_own_header(spark, scratch_dir):
     assert checked == {"a.csv": True, "b.csv": True, "c.csv": False, "d.csv": True}
     weather = observations.parse_observations(rows, files)
     assert weather.count() == 3
+
+
+def test_batch_load_of_csv_files_takes_each_file_once(spark, scratch_dir):
+    from wxarchive import tables
+    from wxarchive.plans import loading
+    from wxarchive.sinks.tables import Warehouse
+
+    # Made-up files: one with a byte-order mark before its header, one lacking OBS_TIME.
+    write_csv(scratch_dir, "csv/by_year/2000/a.csv", "\ufeff" + HEADER, ["USS00000001,20000101,SNWD,900,,,0,0700"])
+    write_csv(scratch_dir, "csv/by_year/2000/b.csv", "ID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG", ["X,20000101,TMAX,1,,,0"])
+    wh = Warehouse(spark, database="csv_batch", root=f"{scratch_dir}/wh")
+    glob = f"{scratch_dir}/csv/by_year/*/*.csv"
+    assert loading.ingest_files(spark, glob, wh) == 1
+    assert loading.ingest_files(spark, glob, wh) == 0
+    write_csv(scratch_dir, "csv/by_year/2001/c.csv", HEADER, ["USS00000001,20010101,SNWD,800,,,0,0700"])
+    assert loading.ingest_files(spark, glob, wh) == 1
+    assert sorted(r["data_value"] for r in wh.table(tables.WEATHER).collect()) == [800, 900]
+
+
+def test_short_and_long_lines_bind_missing_fields_as_null(spark, scratch_dir):
+    # Made-up lines: one ends early, one carries an extra trailing field.
+    write_csv(scratch_dir, "csv/by_year/2000/a.csv", HEADER, ["USS00000001,20000101,SNWD", "USS00000001,20000102,SNWD,5,,,0,0700,extra"])
+    rows, _ = observations.read_observation_files(spark, f"{scratch_dir}/csv/by_year/*/*.csv")
+    got = sorted(tuple(r[:8]) for r in rows.collect())
+    assert got == [
+        ("USS00000001", "20000101", "SNWD", None, None, None, None, None),
+        ("USS00000001", "20000102", "SNWD", "5", None, None, "0", "0700"),
+    ]

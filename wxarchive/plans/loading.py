@@ -118,6 +118,17 @@ def append_new_files(wh: store.Warehouse, rows: DataFrame, files: DataFrame) ->
     return int(summary["n"])
 
 
+def ingest_files(spark: SparkSession, landing: str, wh: store.Warehouse) -> int:
+    """Append the CSV files under ``landing`` (a folder or glob) that the ledger has not seen.
+
+    A batch counterpart of the stream for a folder of real files: headers are bound
+    per file, rejected files contribute nothing, and rerunning adds nothing.
+    Returns how many files were taken.
+    """
+    rows, files = observations.read_observation_files(spark, landing)
+    return append_new_files(wh, rows, files)
+
+
 def write_clustered_weather(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Write the weather rows partitioned by year and sorted by station and date; return them read back."""
     wh = _wh(spark, wh, folder)

@@ -31,8 +31,9 @@ NO_FILE_AGE_LIMIT = "36500d"
 
 
 def header_names(header: Column) -> Column:
-    """A header line as an array of upper-case names, surrounding spaces removed."""
-    return F.transform(F.split(header, ","), lambda x: F.upper(F.trim(x)))
+    """A header line as an array of upper-case names, surrounding spaces (and a leading BOM) removed."""
+    line = F.regexp_replace(header, "^\ufeff", "")
+    return F.transform(F.split(line, ","), lambda x: F.upper(F.trim(x)))
 
 
 def missing_columns(header: Column) -> Column:
@@ -169,15 +170,19 @@ def bind_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     listing = first.select("file_path", "header", "file_modification_time")
     names = header_names(F.col("header"))
-    binder = first.select(F.col("file_path").alias("_file"), "_header_pos", names.alias("_names"))
-    data = tagged.join(broadcast_if_bounded(binder), tagged["file_path"] == F.col("_file"), "inner").where(
-        F.col("_pos") != F.col("_header_pos")
+    # Each file's field positions are resolved once, in the small broadcast side.
+    positions = [F.array_position(names, c.upper()).cast("int").alias(f"_p_{c}") for c in RAW_COLUMNS]
+    binder = first.select(F.col("file_path").alias("_file"), "_header_pos", *positions)
+    data = (
+        tagged.join(broadcast_if_bounded(binder), tagged["file_path"] == F.col("_file"), "inner")
+        .where(F.col("_pos") != F.col("_header_pos"))
+        # Split each line once; the fields below only index into it.
+        .select(F.split(F.col("value"), ",", -1).alias("_f"), "file_path", *[f"_p_{c}" for c in RAW_COLUMNS])
     )
-    fields = F.split(F.col("value"), ",", -1)
 
     def bound(name: str) -> Column:
-        idx = F.array_position(F.col("_names"), name.upper()).cast("int")
-        text = F.when(idx > 0, F.element_at(fields, F.greatest(idx, F.lit(1))))
+        idx = F.col(f"_p_{name}")
+        text = F.when(idx > 0, F.try_element_at(F.col("_f"), F.greatest(idx, F.lit(1))))
         return F.when(text != "", text).alias(name)
 
     rows = data.select(*[bound(c) for c in RAW_COLUMNS], F.col("file_path"))

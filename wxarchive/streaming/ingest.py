@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -173,9 +174,19 @@ def run_observation_stream(
     lines = observations.observation_lines(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        weather, files = weather_rows_of_batch(batch, batch_id)
-        for sink in sinks:
-            sink(weather, files, batch_id)
+        # Several actions read the batch (headers, size checks, each sink): keep its
+        # lines once, memory first and spilling to disk, instead of rereading the files.
+        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            weather, files = weather_rows_of_batch(lines, batch_id)
+            files = files.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for sink in sinks:
+                    sink(weather, files, batch_id)
+            finally:
+                files.unpersist()
+        finally:
+            lines.unpersist()
 
     writer = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
