@@ -157,18 +157,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+# Files per micro-batch. A run still takes every new file (in several batches), but a
+# first run over a whole archive never becomes one batch that must be kept at once.
+DEFAULT_FILES_PER_TRIGGER = 200
+
+
 def run_observation_stream(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
     sinks: Sequence,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Process every observation file under ``landing`` not yet in ``checkpoint``, then stop.
 
     ``landing`` is a folder or glob of CSV files; ``sinks`` are called per batch with
-    (weather rows, file listing, batch id).
+    (weather rows, file listing, batch id). Batches hold at most
+    ``max_files_per_trigger`` files (``None`` for no limit).
     """
     ensure_checkpoint_dir(spark)
     lines = observations.observation_lines(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
