@@ -46,19 +46,27 @@ def grain_violations(weather: DataFrame) -> DataFrame:
     """(station_id, date, element) combinations on more than one row, NULL equal to NULL.
 
     Rows are first reduced to one per key, value and file (repeats inside a file and
-    whole-file copies collapse there), then counted per key.
+    whole-file copies collapse there). Plain sums then find the repeated keys, and
+    only their rows get the two distinct counts: most keys occur once, so the row
+    expansion that distinct counts need never touches the full table.
     """
     key = ["station_id", "date", "element"]
     per_value_file = weather.groupBy(*key, "data_value", "source_file_path").agg(F.count(F.lit(1)).alias("n"))
-    return (
+    repeated = (
         per_value_file.groupBy(*key)
-        .agg(
-            F.sum("n").alias("row_count"),
-            F.count_distinct("data_value").alias("value_count"),
-            F.count_distinct("source_file_path").alias("file_count"),
-        )
+        .agg(F.sum("n").alias("row_count"))
         .where(F.col("row_count") > 1)
+        .select(*[F.col(k).alias(f"_r_{k}") for k in key], "row_count")
     )
+    cond = None
+    for k in key:
+        same = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = same if cond is None else cond & same
+    rows = per_value_file.join(repeated, cond, "inner")
+    return rows.groupBy(*key, "row_count").agg(
+        F.count_distinct("data_value").alias("value_count"),
+        F.count_distinct("source_file_path").alias("file_count"),
+    ).select(*key, "row_count", "value_count", "file_count")
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
