@@ -26,3 +26,16 @@ def test_no_python_evaluation_in_reports(spark, medium):
     for fn in (reports.recommend_destinations, reports.temperature_trend_by_state, reports.tmax_percentiles, reports.date_gaps):
         plan = plan_of(fn(spark, medium))
         assert "EvalPython" not in plan
+
+
+def test_grain_violations_expands_only_repeated_keys(spark, medium):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        reports.grain_violations(spark, medium).explain()
+    lines = out.getvalue().splitlines()
+    expand = [i for i, line in enumerate(lines) if "Expand" in line]
+    join = [i for i, line in enumerate(lines) if "Join" in line and "Broadcast" not in line]
+    assert expand and join and max(expand) < min(join)
