@@ -13,7 +13,7 @@ from wxarchive.plans import loading, reports
 from wxarchive.sinks.tables import Warehouse
 
 SQL = sorted((Path(__file__).resolve().parents[1] / "wxarchive" / "plans" / "sql").glob("*.sql"))
-LOAD_JOBS = {"load_countries", "load_states", "load_stations", "load_stations_lenient", "run_ingest"}
+LOAD_JOBS = {"load_countries", "load_states", "load_stations", "load_stations_lenient", "run_ingest", "data_dictionary"}
 
 
 # sf0.01, and the small copy of the tables with NULLs, repeated rows and repeated keys.
