@@ -16,6 +16,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Fragments that one worker remembers; past this it starts over.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 #: Pieces longer than this many characters are cut at forced boundaries before merging.
 LONG_PIECE = 64
 WORD_END = "</w>"
@@ -141,15 +142,10 @@ class Codec(dict):
         return joined.decode("utf-8", "replace")
 
 
-_CODECS: dict[int, Codec] = {}
-
-
-def codec(key: int, file) -> Codec:
-    """The worker's codec for a broadcast vocabulary file, made once."""
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = Codec(file.value)
-    return _CODECS[key]
+@lru_cache(maxsize=1)
+def codec(file: str) -> Codec:
+    """The worker's codec for a vocabulary file's content, kept between tasks."""
+    return Codec(file)
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str):
@@ -160,11 +156,9 @@ def broadcast_vocabulary(spark: SparkSession, path: str):
 
 def encoded(text: Column, vocabulary) -> Column:
     """Packed token ids of a text column; a null text counts as empty."""
-    key = id(vocabulary)
-
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = codec(key, vocabulary)
+        own = codec(vocabulary.value)
         for batch in batches:
             yield batch.map(own.encode)
 
@@ -173,11 +167,9 @@ def encoded(text: Column, vocabulary) -> Column:
 
 def decoded(ids: Column, vocabulary) -> Column:
     """The text of packed token ids; null counts as no ids."""
-    key = id(vocabulary)
-
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = codec(key, vocabulary)
+        own = codec(vocabulary.value)
         for batch in batches:
             yield batch.map(own.decode)
 
