@@ -174,3 +174,19 @@ def decoded(ids: Column, vocabulary) -> Column:
             yield batch.map(own.decode)
 
     return decode(F.coalesce(ids, F.lit(b"")))
+
+
+def round_trip(text: Column, vocabulary) -> Column:
+    """`ids`, the packed token ids of a text column, and `text`, what they decode to.
+
+    Both come from one pass, so the ids don't leave the worker in between.
+    """
+
+    @F.pandas_udf("ids binary, text string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(vocabulary.value)
+        for batch in batches:
+            ids = batch.map(own.encode)
+            yield pd.DataFrame({"ids": ids, "text": ids.map(own.decode)})
+
+    return there_and_back(F.coalesce(text, F.lit("")))

@@ -37,12 +37,12 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to byte-level BPE tokens and decode them again; digests of both."""
     vocabulary = bpe.broadcast_vocabulary(spark, vocabulary_file("byte_bpe_50k.json"))
-    docs = table(spark, folder, "documents").select("doc_id", bpe.encoded(F.col("text"), vocabulary).alias("ids"))
+    docs = table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("t"))
     return docs.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("t.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
