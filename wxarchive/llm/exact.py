@@ -99,7 +99,8 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     equal = equal.select(F.sha2("bare", 256).alias("text_sha256"))
     first = F.struct(-F.col("n_chars"), F.isnull("key"), "key", "row")
     groups = base.groupBy("text_sha256").agg(F.count("*").alias("size"), F.min(first).alias("first")).filter("size > 1")
-    groups = groups.join(equal, "text_sha256", "left_semi")
+    # Stored first: then both sides of the last join are dealt out for it, and Spark can split a large group.
+    groups = stored(groups.join(equal, "text_sha256", "left_semi"))
     out = base.join(groups, "text_sha256", "left")
     alone = F.isnull("size")
     return out.select(

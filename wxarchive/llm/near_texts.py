@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     rows = texts(docs, key, text).withColumn("row", F.monotonically_increasing_id())
     base = stored(rows.select("row", "key", sketched("text").alias("s")).select("row", "key", "s.*"))
-    same = base.filter("digest is not null").groupBy("digest").agg(F.min("row").alias("node"))
+    same = stored(base.filter("digest is not null").groupBy("digest").agg(F.min("row").alias("node")))
     base = stored(base.join(same, "digest", "left").select("row", "key", F.coalesce("node", "row").alias("node"), F.when(F.col("row") == F.col("node"), F.col("buckets")).alias("buckets")))
     members = base.select(F.explode("buckets").alias("bucket"), "node")
     shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
@@ -179,9 +179,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     runs = stored(rows.select("row", F.xxhash64("row").alias("spread"), "text").mapInPandas(runs_of, "node long, runs binary"))
     found = components(similar_links(members, runs))
-    classed = base.join(found, "node", "left").select("row", "key", F.coalesce("component", "node").alias("class"))
+    classed = base.join(stored(found), "node", "left").select("row", "key", F.coalesce("component", "node").alias("class"))
     first = F.struct(F.isnull("key"), "key", "row")
-    groups = classed.groupBy("class").agg(F.min(first).alias("first"), F.count("*").alias("class_size"))
+    groups = stored(classed.groupBy("class").agg(F.min(first).alias("first"), F.count("*").alias("class_size")))
     return classed.join(groups, "class").select(
         F.col("key").alias(key), F.col("first.key").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept"), "row"
     )

@@ -154,7 +154,7 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     sent = stored(classes.mapInPandas(routed, f"label {kind}, node long, copies long, vector binary, leaves array<int>"))
     placed = sent.withColumn("leaf", F.explode("leaves"))
     blocks = placed.groupBy("label", "leaf").agg(F.ceil(F.count("*") / TILE).alias("blocks"))
-    placed = placed.join(blocks.filter("blocks > 1"), ["label", "leaf"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.join(stored(blocks.filter("blocks > 1")), ["label", "leaf"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tiles = placed.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
@@ -165,6 +165,6 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     classes = classes.select("label", "v", F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     members = stored(usable.select("key", "label", "v").join(classes, ["label", "v"]).select("key", "component", "n_links"))
     smallest = members.groupBy("component").agg(F.min("key").alias("component_id"))
-    members = members.join(smallest, "component").select(F.col("key").alias(key), "n_links", "component_id", F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"))
+    members = members.join(stored(smallest), "component").select(F.col("key").alias(key), "n_links", "component_id", F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"))
     rest = base.filter("not good").select(F.col("key").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"), F.lit(True).alias("kept"))
     return members.union(rest)
