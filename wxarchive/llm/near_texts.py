@@ -23,10 +23,11 @@ from wxarchive.llm.shared import maybe_in, noted, stored, texts
 
 WORDS_IN_RUN = 5
 SIMILARITY = 0.8
-#: Sketches per text and runs in each: similar texts miss all of them about once in 10,000 times.
-SKETCHES, RUNS_IN_SKETCH = 16, 4
-#: In each round, up to so many texts of a bucket are compared with all others in it.
-LEADERS = 4
+#: Sketches per text and runs in each: similar texts miss all of them about three times in 10,000.
+SKETCHES, RUNS_IN_SKETCH = 20, 5
+#: In the first round, up to so many texts of a bucket are compared with all others in it; in each
+#: later one, as many times more.
+LEADERS = 8
 REMEMBERED = 400_000
 #: Letters and digits in lower case, and all bytes that aren't ASCII, make words.
 TO_SPACES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
@@ -122,8 +123,9 @@ def similar_links(members: DataFrame, runs: DataFrame) -> DataFrame:
     turn = 0
     while True:
         own = waiting.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS)).alias("slot")
-        leaders = own.filter("not led").groupBy("bucket", slot).agg(F.min(F.struct("node", "component")).alias("leader"))
+        own = own.filter("not led")  # a text that has led was compared with the whole bucket
+        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS ** (turn + 1))).alias("slot")
+        leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component")).alias("leader"))
         leaders = leaders.select("bucket", F.col("leader.node").alias("a"), F.col("leader.component").alias("component_a"))
         pairs = own.join(leaders, "bucket").filter("component != component_a")
         pairs = stored(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
