@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from wxarchive.llm.shared import column, stored
 
 #: Units that are sorted into classes: frequent words, and endings of the others.
-WORD_UNITS, ENDING_UNITS = 1_024, 128
+WORD_UNITS, ENDING_UNITS = 512, 64
 CLASSES = 48
 EXCHANGE_ROUNDS = 8
 #: Words whose counts every task holds; the others' counts are joined.
-HELD_WORDS = 150_000
+HELD_WORDS = 50_000
 #: The end of a text, counted as a word. Words hold no white space.
 END = b"\n"
 SMOOTHING = 0.5
@@ -102,7 +102,7 @@ def count_words(train: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 found.update(words_of(text))
-                if len(found) > HELD_WORDS * 3:
+                if len(found) > HELD_WORDS * 8:
                     yield pd.DataFrame({"word": list(found), "n": list(found.values())})
                     found.clear()
         yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
