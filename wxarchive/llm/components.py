@@ -11,7 +11,7 @@ from wxarchive.llm.shared import stored
 def components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node reachable, for every node of `links` (a, b: long).
 
-    Each round, every node joins the neighbour that comes first in a random order, and the links
+    Each round, every node joins the neighbour that comes first, by id and later in a random order; the links
     between joined nodes go on to the next round. The number of rounds grows with the logarithm
     of the number of nodes, and no node's links have to meet in one task.
     """
@@ -19,7 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     steps, turn = [], 0
     while True:
         both = links.union(links.select("b", "a")).toDF("node", "other")
-        order = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("id"))
+        order = lambda c: F.struct((F.xxhash64(F.lit(turn), c) if turn else F.lit(0)).alias("order"), F.col(c).alias("id"))
         joined = both.groupBy("node").agg(F.min(order("other")).alias("first"))
         joined = stored(joined.select("node", F.least("first", order("node"))["id"].alias("into")))
         steps.append(joined)

@@ -124,7 +124,7 @@ def similar_links(members: DataFrame, runs: DataFrame) -> DataFrame:
     while True:
         own = waiting.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
         own = own.filter("not led")  # a text that has led was compared with the whole bucket
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS ** (turn + 1))).alias("slot")
+        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS ** (2 * turn + 1))).alias("slot")
         leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component")).alias("leader"))
         leaders = leaders.select("bucket", F.col("leader.node").alias("a"), F.col("leader.component").alias("component_a"))
         pairs = own.join(leaders, "bucket").filter("component != component_a")
