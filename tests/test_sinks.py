@@ -49,6 +49,8 @@ def test_tag_parameters_are_validated(spark, scratch_dir):
     wh = Warehouse(spark, database="tags_check", root=f"{scratch_dir}/wh")
     with pytest.raises(docs.InvalidParameter):
         docs.tag_tables(wh, ("countries",), "bad value", "x")
+    with pytest.raises(docs.InvalidParameter):
+        docs.tag_tables(wh, ("countries",), "ends-in-newline\n", "x")
     status = docs.tag_tables(wh, ("no_such_table",), "a", "b").collect()
     assert [tuple(r) for r in status] == [("no_such_table", "failed")]
 

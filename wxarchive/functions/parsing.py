@@ -27,8 +27,8 @@ def is_blank(text: Column) -> Column:
 
 
 def lenient_double(text: Column) -> Column:
-    """Text as a double, surrounding spaces allowed; NULL when it is not a number."""
-    return text.try_cast("double")
+    """Decimal text as a double, surrounding spaces allowed; NULL when it is not a finite number."""
+    return F.when(text.rlike(r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"), text.try_cast("double"))
 
 
 def lenient_int(text: Column) -> Column:
@@ -38,12 +38,12 @@ def lenient_int(text: Column) -> Column:
 
 def lenient_long(text: Column) -> Column:
     """Integer text (optional sign, digits only) as a 64-bit integer; NULL otherwise or on overflow."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def lenient_compact_date(text: Column) -> Column:
     """``yyyyMMdd`` text as a date; NULL unless it is exactly eight digits naming a real day."""
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def strict(parsed: Column, text: Column, what: str) -> Column:

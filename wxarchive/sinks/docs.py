@@ -7,16 +7,15 @@ statement; no table data passes through the driver.
 
 from __future__ import annotations
 
-import re
+from string import ascii_letters, digits
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wxarchive import tables
 from wxarchive.sinks.tables import Warehouse, sql_string
 
-_SAFE = re.compile(r"^[A-Za-z0-9_-]+$")
-
 STATUS_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("column_name", StringType()),
@@ -28,63 +27,48 @@ class InvalidParameter(ValueError):
     """A tag or name parameter is not made of letters, digits, '_' or '-'."""
 
 
-def check_name(value: str, label: str) -> str:
-    if value is None or not _SAFE.match(value):
-        raise InvalidParameter(f"invalid {label}: {value!r}")
-    return value
-
-
-def document_table(
-    spark: SparkSession, table: str, comment: str | None, column_comments: list[tuple[str, str | None]]
-) -> list[tuple[str | None, str]]:
-    """Set a table comment and column comments; return (column_name, status) per request.
-
-    The table comment is applied first and any failure there raises. An unknown
-    column or a NULL comment is 'skipped'; a failing column statement is 'error' and
-    the others still run.
-    """
-    out: list[tuple[str | None, str]] = []
-    if comment is not None:
-        spark.sql(f"COMMENT ON TABLE {table} IS {sql_string(comment)}")
-    existing = {f.name for f in spark.table(table).schema.fields}
-    for column, text in column_comments:
-        if column not in existing or text is None:
-            out.append((column, "skipped"))
-            continue
-        try:
-            spark.sql(f"ALTER TABLE {table} ALTER COLUMN `{column}` COMMENT {sql_string(text)}")
-            out.append((column, "applied"))
-        except Exception:
-            out.append((column, "error"))
-    return out
-
-
 def document_tables(wh: Warehouse, docs: DataFrame) -> DataFrame:
     """Apply a documentation table (table_name, column_name, comment) to the published tables.
 
-    One status row per documentation row; a NULL column_name is the table's own comment.
+    One status row per documentation row; a NULL column_name is the table's own comment. The rows
+    are first matched with the columns that the catalog has: those without a comment or a column
+    to put it on are 'skipped'. The others become one statement each, a table's own comment before
+    its columns'. A failing column statement is 'error' and the rest still runs; a failing table
+    comment raises.
     """
     rows = docs.select("table_name", "column_name", "comment").collect()
-    result: list[tuple[str, str | None, str]] = []
-    by_table: dict[str, list] = {}
-    for r in rows:
-        by_table.setdefault(r["table_name"], []).append(r)
-    for table_name, entries in by_table.items():
-        name = wh.name(table_name)
-        table_rows = [e for e in entries if e["column_name"] is None]
-        columns = [(e["column_name"], e["comment"]) for e in entries if e["column_name"] is not None]
-        comment = next((e["comment"] for e in table_rows if e["comment"] is not None), None)
-        statuses = document_table(wh.spark, name, comment, columns)
-        for e in table_rows:
-            result.append((table_name, None, "applied" if e["comment"] is not None else "skipped"))
-        result.extend((table_name, column, status) for column, status in statuses)
-    return wh.spark.createDataFrame(result, STATUS_SCHEMA)
+    columns = {name: set(wh.spark.table(wh.name(name)).columns) for name in {r["table_name"] for r in rows}}
+    status = []
+    for name, column, comment in sorted(rows, key=lambda r: (r["table_name"], r["column_name"] or "")):
+        known = column is None or column in columns[name]
+        status.append((name, column, set_comment(wh, name, column, comment) if known and comment is not None else "skipped"))
+    return wh.spark.createDataFrame(status, STATUS_SCHEMA)
+
+
+def set_comment(wh: Warehouse, table: str, column: str | None, comment: str) -> str:
+    """Put a comment on a table (no column) or one of its columns; 'applied' or 'error'."""
+    if column is None:
+        wh.spark.sql(f"COMMENT ON TABLE {wh.name(table)} IS {sql_string(comment)}")
+        return "applied"
+    try:
+        wh.spark.sql(f"ALTER TABLE {wh.name(table)} ALTER COLUMN `{column}` COMMENT {sql_string(comment)}")
+    except AnalysisException:
+        return "error"
+    return "applied"
+
+
+def require_plain(parameters: dict[str, str]) -> dict[str, str]:
+    """`parameters`, if every name and value consists of ASCII letters, digits, '_' and '-'."""
+    plain = set(ascii_letters + digits + "_-")
+    wrong = [k for k, v in parameters.items() if not k or not v or not plain.issuperset(k + v)]
+    if wrong:
+        raise InvalidParameter(f"only letters, digits, '_' and '-' are allowed: {', '.join(map(repr, wrong))}")
+    return parameters
 
 
 def tag_table(spark: SparkSession, table: str, tags: dict[str, str]) -> str:
     """Set ``tag.<name>`` properties on one table; return 'ok' or 'failed' (never raises on the table)."""
-    checked = {check_name(k, "tag name"): check_name(v, k) for k, v in tags.items()}
-    props = ", ".join(f"{sql_string('tag.' + k)} = {sql_string(v)}" for k, v in checked.items())
+    props = ", ".join(f"{sql_string('tag.' + k)} = {sql_string(v)}" for k, v in require_plain(tags).items())
     try:
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
         return "ok"
@@ -104,11 +88,7 @@ def tag_tables(
     Parameters are validated before any change; a failure on one table is reported
     and the others proceed. Tags are table properties under a ``tag.`` prefix.
     """
-    tags = {
-        "managed_by": check_name(managed_by, "managed_by"),
-        "area": check_name(area, "area"),
-        "dir_name": check_name(dir_name, "dir_name"),
-    }
+    tags = require_plain({"managed_by": managed_by, "area": area, "dir_name": dir_name})
     out = [(t, tag_table(wh.spark, wh.name(t), tags)) for t in table_names]
     return wh.spark.createDataFrame(out, "table_name string, status string")
 
