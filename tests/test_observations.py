@@ -58,13 +58,59 @@ def test_lenient_parse_keeps_every_row_of_loadable_files(spark):
     assert {r["station_id"] for r in out} == {"USS00000001", "uss00000001 "}
 
 
-def test_strict_check_finds_bad_text_before_writing(spark):
+def test_strict_load_with_bad_text_leaves_the_table_as_it_was(spark, scratch_dir):
+    from wxarchive import tables
+    from wxarchive.plans import loading
+    from wxarchive.sinks.tables import Warehouse
+
+    wh = Warehouse(spark, database="strict_load", root=f"{scratch_dir}/wh")
     rows = spark.createDataFrame(ROWS, RAW)
-    files = listing(spark, [("a.csv", HEADER, T0), ("b.csv", HEADER, T0)])
+    clean = listing(spark, [("b.csv", HEADER, T0)])
+    assert loading.append_new_files(wh, rows, clean, strict=True) == 1
+    before = wh.table(tables.WEATHER).collect()
+    assert len(before) == rows.where("file_path = 'b.csv'").count() > 0
+    both = listing(spark, [("a.csv", HEADER, T0), ("b.csv", HEADER, T0)])
     with pytest.raises(observations.UnparsableObservations):
-        observations.check_strict(rows, files)
-    clean = rows.where("file_path = 'b.csv'")
-    observations.check_strict(clean, files)
+        loading.append_new_files(wh, rows, both, strict=True)
+    assert wh.table(tables.WEATHER).collect() == before
+    assert loading.append_new_files(wh, rows, both) == 1
+
+
+def test_load_cut_short_before_its_ledger_is_repeated(spark, scratch_dir, monkeypatch):
+    from wxarchive import tables
+    from wxarchive.plans import loading
+    from wxarchive.sinks import tables as store
+
+    wh = store.Warehouse(spark, database="cut_short", root=f"{scratch_dir}/wh")
+    rows = spark.createDataFrame(ROWS, RAW)
+    write = store.write_partition
+
+    def stop_at_ledger(wh, spec, *rest, **more):
+        if spec.name == "weather_files":
+            raise RuntimeError("made-up stop between the rows and their ledger")
+        write(wh, spec, *rest, **more)
+
+    monkeypatch.setattr(store, "write_partition", stop_at_ledger)
+    with pytest.raises(RuntimeError):
+        loading.append_new_files(wh, rows, listing(spark, [("a.csv", HEADER, T0)]))
+    monkeypatch.undo()
+    assert loading.append_new_files(wh, rows, listing(spark, [("a.csv", HEADER, T0), ("b.csv", HEADER, T0), ("c.csv", "ID", T0)])) == 2
+    assert wh.table(tables.WEATHER).count() == rows.where("file_path IN ('a.csv', 'b.csv')").count()
+    assert [r["file_path"] for r in wh.table(tables.REJECTED_FILES).collect()] == ["c.csv"]
+
+
+def test_failed_refresh_keeps_the_old_rows(spark, scratch_dir):
+    from wxarchive import tables
+    from wxarchive.sinks.tables import Warehouse, refresh_table
+
+    wh = Warehouse(spark, database="failed_refresh", root=f"{scratch_dir}/wh")
+    refresh_table(wh, tables.COUNTRIES, spark.createDataFrame([("US", "United States")], "country_code string, country string"))
+    with pytest.raises(Exception, match="NOT NULL"):
+        refresh_table(wh, tables.COUNTRIES, spark.createDataFrame([("CA", "Canada"), (None, "?")], "country_code string, country string"))
+    assert [tuple(r) for r in wh.table(tables.COUNTRIES).collect()] == [("US", "United States")]
+    spark.sql("DROP DATABASE failed_refresh CASCADE")  # as in a session with an empty catalog
+    wh.ensure(tables.COUNTRIES)
+    assert [tuple(r) for r in wh.table(tables.COUNTRIES).collect()] == [("US", "United States")]
 
 
 def write_csv(folder, rel, header, lines, mtime=None):

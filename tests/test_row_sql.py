@@ -21,9 +21,9 @@ def test_rows_match_reference_sql(spark, folder, path, scratch_dir):
     if not os.path.isdir(inputs):
         pytest.skip(f"no {folder} tables")
     name = path.stem
-    if name == "ingest_observations":
-        wh = Warehouse(spark, database=f"rows_{folder.replace('.', '_')}", root=f"{scratch_dir}/warehouse")
-        df = loading.ingest_observations(spark, inputs, wh)
+    if hasattr(loading, name):
+        wh = Warehouse(spark, database=f"{name}_{folder.replace('.', '_')}", root=f"{scratch_dir}/warehouse")
+        df = getattr(loading, name)(spark, inputs, wh)
     else:
         df = getattr(reports, name)(spark, inputs)
     assert df.where("ingested_at IS NULL").count() == 0

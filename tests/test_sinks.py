@@ -87,7 +87,7 @@ def test_reports_over_published_table_equal_raw_reports(spark, medium, scratch_d
     path = f"{scratch_dir}/weather_by_year"
     write_clustered(ArchiveInputs(spark, medium).weather(), path)
     for fn in (reports.snowpack_trend, reports.station_coverage, reports.tmax_percentiles, reports.date_gaps,
-               reports.upsert_observations, reports.slice_observations):
+               reports.current_observations, reports.slice_observations):
         raw = fn(spark, medium)
         published = fn(spark, medium, weather_table=path)
         assert published.columns == raw.columns

@@ -7,6 +7,7 @@ import time
 
 from test_observations import HEADER, write_csv
 from wxarchive import tables
+from wxarchive.sinks.current import WEATHER_CURRENT
 from wxarchive.sinks.tables import Warehouse
 from wxarchive.streaming import ingest
 
@@ -46,11 +47,11 @@ def test_stream_loads_each_file_once(spark, scratch_dir):
     values = sorted(r["data_value"] for r in weather.collect())
     assert values == [100, 100, 110, 110, 999]
     assert first_load <= {r["ingested_at"] for r in weather.collect()}
-    rejected = [os.path.basename(r["file_path"]) for r in wh.table(ingest.RejectedFilesLog.SPEC).collect()]
+    rejected = [os.path.basename(r["file_path"]) for r in wh.table(tables.REJECTED_FILES).collect()]
     assert rejected == ["bad.csv"]
     totals = {(r["element"], r["year"]): r["row_count"] for r in counts.totals().collect()}
     assert totals == {("TMAX", 2000): 3, ("TMAX", 2001): 2}
-    current = {str(r["date"]): (r["data_value"], os.path.basename(r["source_file_path"])) for r in merge.table().collect()}
+    current = {str(r["date"]): (r["data_value"], os.path.basename(r["source_file_path"])) for r in wh.table(WEATHER_CURRENT).collect()}
     assert current["2000-01-01"] == (100, "a.csv")  # the older revision does not replace it
     assert current["2001-01-01"][1] == "b-copy.csv"  # newest modification time wins
 
@@ -60,15 +61,14 @@ def test_replayed_batch_adds_nothing(spark, scratch_dir):
     write_csv(landing, "csv/by_year/2000/a.csv", HEADER, ["S1,20000101,TMAX,100,,,0,0700", "S2,20000101,TMIN,-5,,,0,"])
     wh = Warehouse(spark, database="stream_replay", root=f"{scratch_dir}/wh")
     lines = ingest.observations.observation_lines(spark, f"{landing}/csv/by_year/*/*.csv")
-    weather, files = ingest.weather_rows_of_batch(lines, 0)
+    weather, files = ingest.weather_rows_of_batch(lines)
     sinks = [ingest.WeatherAppend(wh, "s"), ingest.CountsByElementYear(wh, "s"), ingest.CurrentStateMerge(wh)]
-    ingest.ensure_checkpoint_dir(spark)
     for _ in range(2):
         for sink in sinks:
             sink(weather, files, 7)
     assert wh.table(tables.WEATHER).count() == 2
     assert sorted(tuple(r) for r in sinks[1].totals().collect()) == [("TMAX", 2000, 1), ("TMIN", 2000, 1)]
-    assert sinks[2].table().count() == 2
+    assert wh.table(WEATHER_CURRENT).count() == 2
 
 
 class FailOnce:

@@ -21,7 +21,7 @@ from wxarchive.plans import loading, reports
 LOAD_JOBS = (
     "load_countries", "load_states", "load_stations", "load_stations_lenient", "ingest_observations",
     "ingest_observations_strict", "run_ingest", "write_clustered_weather", "document_tables", "tag_tables",
-    "data_dictionary",
+    "data_dictionary", "upsert_observations",
 )
 
 

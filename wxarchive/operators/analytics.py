@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions.calendar import days_in_month, days_in_year, month_days_column
+from wxarchive.functions.numbers import exact_sum
 from wxarchive.functions.units import fahrenheit_to_tenths_c_bounds
 from wxarchive.operators.enrich import with_country, with_state
 from wxarchive.operators.sizing import broadcast_if_bounded
@@ -80,13 +81,13 @@ def station_period_stats(rows: DataFrame, period: list[Column], band: tuple[int,
 
     Two plain aggregation levels: (station, period, date), then (station, period).
     """
-    day_aggs = [F.sum("data_value").alias("_s"), F.count(F.lit(1)).alias("_n")]
+    day_aggs = [exact_sum("data_value").alias("_s"), F.count(F.lit(1)).alias("_n")]
     if band is not None:
         in_band = F.col("data_value").between(band[0], band[1])
         day_aggs.append(F.max(in_band.cast("int")).alias("_b"))
     per_day = rows.groupBy("station_id", *period, "date").agg(*day_aggs)
     period_cols = [c for c in per_day.columns if c not in ("station_id", "date", "_s", "_n", "_b")]
-    aggs = [F.count(F.lit(1)).alias("days"), F.sum("_s").alias("value_sum"), F.sum("_n").alias("value_count")]
+    aggs = [F.count(F.lit(1)).alias("days"), F.sum("_s").cast("double").alias("value_sum"), F.sum("_n").alias("value_count")]
     if band is not None:
         aggs.append(F.sum("_b").alias("days_in_band"))
     return per_day.groupBy("station_id", *period_cols).agg(*aggs)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions.calendar import days_in_month, days_in_year, month_days_column, year_range_filter
+from wxarchive.functions.numbers import exact_sum
 
 # element -> (output column, divisor to metric units)
 DAILY_ELEMENTS = {
@@ -233,10 +234,10 @@ def snow_depth_anomalies(valid: DataFrame, month: int = 1, min_pct: float = 80,
     year weighted equally), defined when it has at least ``min_years`` of them.
     """
     rows = valid.where((F.col("element") == "SNWD") & (F.month("date") == month))
-    per_day = rows.groupBy("station_id", "date").agg(F.sum("data_value").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    per_day = rows.groupBy("station_id", "date").agg(exact_sum("data_value").alias("_s"), F.count(F.lit(1)).alias("_n"))
     yearly = (
         per_day.groupBy("station_id", F.year("date").alias("year"))
-        .agg(F.count(F.lit(1)).alias("_days"), F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_days"), F.sum("_s").cast("double").alias("_s"), F.sum("_n").alias("_n"))
         .where(F.col("_days") * 100 >= F.lit(min_pct) * days_in_month(F.col("year"), F.lit(month)))
         .select(
             "station_id",

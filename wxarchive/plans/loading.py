@@ -9,17 +9,18 @@ storage.
 from __future__ import annotations
 
 import hashlib
+import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wxarchive import tables
 from wxarchive.plans.inputs import ArchiveInputs
 from wxarchive.sinks import docs as docs_sink
 from wxarchive.sinks import tables as store
+from wxarchive.sinks.current import merge_observations
 from wxarchive.sources import fixed_width, observations
 
-FULL_LOAD = "full"
 DEFAULT_TAGS = {"managed_by": "weather-archive", "area": "sources", "dir_name": "weather_daily"}
 
 
@@ -72,50 +73,52 @@ def load_stations_lenient(spark: SparkSession, folder: str, wh: store.Warehouse
 # The fact table ----------------------------------------------------------------------------
 
 
-def ingest_observations(
-    spark: SparkSession, folder: str, wh: store.Warehouse | None = None, load_id: str = FULL_LOAD
-) -> DataFrame:
-    """Load every loadable landed file into the weather table (lenient parsing); return its rows.
+def ingest_observations(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
+    """Append every landed file not loaded yet to the weather table (lenient parsing); return the table.
 
-    The whole landing is one load that rebuilds the table, so running it again, or
-    after incremental appends, leaves each file's rows in the table once.
+    Each file is loaded once, however often this runs. Files that lack a required column
+    are listed in ``rejected_files``.
     """
-    wh = _wh(spark, wh, folder)
-    i = ArchiveInputs(spark, folder)
-    store.rebuild(wh, i.weather(strict=False), load_id)
-    return store.read_load(wh, load_id)
+    return _ingest(_wh(spark, wh, folder), folder, strict=False)
 
 
-def ingest_observations_strict(
-    spark: SparkSession, folder: str, wh: store.Warehouse | None = None, load_id: str = FULL_LOAD
-) -> DataFrame:
-    """As ``ingest_observations``, but any bad date or value fails the load before anything is written."""
-    wh = _wh(spark, wh, folder)
-    i = ArchiveInputs(spark, folder)
-    observations.check_strict(i.raw("observation_rows"), i.raw("landed_files"))
-    store.rebuild(wh, i.weather(strict=True), load_id)
-    return store.read_load(wh, load_id)
+def ingest_observations_strict(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
+    """As ``ingest_observations``, but any bad date or value fails the load and leaves the table as it was."""
+    return _ingest(_wh(spark, wh, folder), folder, strict=True)
+
+
+def _ingest(wh: store.Warehouse, folder: str, strict: bool) -> DataFrame:
+    i = ArchiveInputs(wh.spark, folder)
+    append_new_files(wh, i.raw("observation_rows"), i.raw("landed_files"), strict)
+    return wh.table(tables.WEATHER)
 
 
-def append_new_files(wh: store.Warehouse, rows: DataFrame, files: DataFrame) -> int:
+def append_new_files(wh: store.Warehouse, rows: DataFrame, files: DataFrame, strict: bool = False) -> int:
     """Append the loadable files not yet in the ledger; return how many files were taken.
 
-    The load id is derived from the set of new files, so a run that fails part way
-    and is started again writes the same load id and replaces its own partial rows.
+    Rows that an earlier run left without a ledger entry are hidden first, so a run
+    that was cut short can simply be started again, with or without more files.
     """
-    loaded = store.loaded_file_paths(wh)
-    new = (
-        observations.with_header_check(files)
-        .where("loadable")
-        .join(loaded, "file_path", "left_anti")
-        .select("file_path", "header", "file_modification_time")
-    )
-    summary = new.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("file_path")).alias("h")).collect()[0]
-    if not summary["n"]:
-        return 0
-    load_id = f"append-{summary['n']}-{summary['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-    store.write_load(wh, observations.parse_observations(rows, new), load_id)
-    return int(summary["n"])
+    store.settle_loads(wh)
+    checked = observations.with_header_check(files).join(store.loaded_file_paths(wh), "file_path", "left_anti")
+    new = checked.where("loadable").select("file_path", "header", "file_modification_time")
+    count = new.count()
+    load_id = f"append-{uuid4().hex}"
+    if count:
+        weather = observations.parse_observations(rows, new, strict=strict)
+        try:
+            store.write_load(wh, weather, load_id, files=new)
+        except Exception as err:
+            if strict and (found := re.search(r"unparsable (date|data_value): '[^']*'", str(err))):
+                raise observations.UnparsableObservations(found[0]) from err
+            raise
+    store.log_rejected(wh, checked, load_id)
+    return count
+
+
+def upsert_observations(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
+    """Merge every landed file into the table with one row per station, date and element; return it."""
+    return merge_observations(_wh(spark, wh, folder), ArchiveInputs(spark, folder).weather())
 
 
 def ingest_files(spark: SparkSession, landing: str, wh: store.Warehouse) -> int:

@@ -169,7 +169,7 @@ def grain_violations(spark: SparkSession, folder: str, weather_table: str | None
     return quality.grain_violations(_in(spark, folder, weather_table).weather())
 
 
-def upsert_observations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+def current_observations(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
     """Current state: one row per station, date and element, from the newest file."""
     return analytics.current_state(_in(spark, folder, weather_table).weather())
 

@@ -1,22 +1,22 @@
 """Publishing tables: dimension refreshes, fact appends and the clustered fact layout.
 
-Tables live in a database of the session catalog, as external Parquet tables at
-``<root>/<table>`` so that a new session can re-register them over existing data.
-``root`` defaults to ``<spark.sql.warehouse.dir>/<database>.db``.
-
-* Dimensions are replaced with ``insertInto(overwrite=True)``, which keeps table and
-  column comments (``saveAsTable`` in overwrite mode would drop them).
-* The fact table is partitioned by a ``load_id``. Each incremental load writes
-  exactly one ``load_id`` with dynamic partition overwrite, so a replayed load (a
-  stream batch after a failure, or an append run again) replaces its own rows instead
-  of adding them a second time. A small ledger table records which files each load
-  took. A full load (``rebuild``) replaces every load at once.
+Tables live in a database of the session catalog, as external Parquet tables under
+``root``, which defaults to ``<spark.sql.warehouse.dir>/<database>.db``.
+
+* Contents are replaced by writing a new folder and then pointing the table (or one of
+  its partitions) to it. A write that fails leaves the old rows in place, and comments
+  and tags stay. The log ``table_versions`` names the current folders, so that a session
+  with an empty catalog can register the tables again. Readers go through the catalog.
+* The fact table is partitioned by a ``load_id``. Each load writes exactly one, so a
+  replayed load replaces its own rows instead of adding them a second time. A ledger
+  records which files each load took; loads that aren't in it were cut short and are
+  hidden before the next one chooses its files.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ from wxarchive.functions.parsing import not_null
 
 LOAD_ID = "load_id"
 
+VERSIONS = tables.TableSpec(
+    name="table_versions",
+    ddl="table_name STRING, part STRING, folder STRING, switched_at TIMESTAMP",
+    comment="The folders that tables, or single partitions of them, were pointed to, and when.",
+)
+
 
 def sql_string(text: str) -> str:
     """A Spark SQL string literal for arbitrary text: backslashes and quotes escaped."""
@@ -51,6 +57,10 @@ class Warehouse:
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def new_folder(self, table: str) -> str:
+        """An unused folder for the next contents of a table."""
+        return f"{self.root}/{table}.versions/{uuid4().hex}"
+
     def ensure_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
@@ -60,9 +70,13 @@ class Warehouse:
         partition_by: tuple[str, ...] = (),
         partition_types: dict[str, str] | None = None,
     ) -> str:
-        """Create the table if it is missing, with its declared schema and comment."""
+        """Create the table if it is missing, with its declared schema and comment.
+
+        Data written earlier, under another catalog, is registered with it.
+        """
         self.ensure_database()
-        existed = self.spark.catalog.tableExists(f"{self.database}.{spec.name}")
+        if self.spark.catalog.tableExists(f"{self.database}.{spec.name}"):
+            return self.name(spec.name)
         parts = ""
         ddl = spec.ddl
         if partition_by:
@@ -73,20 +87,49 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({ddl}) USING parquet{parts} "
             f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(self.location(spec.name))}"
         )
-        if partition_by and not existed:
-            # Re-registering over data written earlier: list its partition folders once.
-            # A new table has no folder yet, and nothing to recover.
-            try:
-                self.spark.sql(f"ALTER TABLE {self.name(spec.name)} RECOVER PARTITIONS")
-            except Exception as err:
-                if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
-                    raise
+        if partition_by:
+            self.recover_partitions(spec.name)
+        if spec is not VERSIONS:
+            log = self.spark.table(self.ensure(VERSIONS)).where(F.col("table_name") == spec.name)
+            for part, folder in log.groupBy("part").agg(F.max_by("folder", "switched_at")).collect():
+                self._point(spec.name, part, folder)
         return self.name(spec.name)
 
-    def add_partition(self, table: str, column: str, value) -> None:
-        """Register one written partition folder in the catalog."""
-        literal = sql_string(value) if isinstance(value, str) else str(int(value))
-        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({column} = {literal})")
+    def recover_partitions(self, table: str) -> None:
+        """Register the partition folders that the catalog doesn't know."""
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        except Exception as err:  # nothing has been written yet
+            if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+                raise
+
+    def partitions(self, table: str) -> set[str]:
+        """The values of a table's only partition column that the catalog knows."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return {r[0].split("=", 1)[1] for r in rows}
+
+    def add_partition(self, table: str, load_id: str) -> None:
+        """Register the written folder of one load in the catalog."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {sql_string(load_id)})")
+
+    def drop_partition(self, table: str, load_id: str) -> None:
+        """Hide one load from readers; its files stay."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({LOAD_ID} = {sql_string(load_id)})")
+
+    def switch(self, table: str, folders: dict[str | None, str]) -> None:
+        """Point a table (key None) or partitions of it (keys such as ``year = 2001``) to written folders."""
+        log = self.spark.createDataFrame([(table, *x) for x in folders.items()], "table_name string, part string, folder string")
+        log.withColumn("switched_at", F.current_timestamp()).coalesce(1).write.insertInto(self.ensure(VERSIONS))
+        for part, folder in folders.items():
+            self._point(table, part, folder)
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+
+    def _point(self, table: str, part: str | None, folder: str) -> None:
+        where = ""
+        if part is not None:
+            where = f" PARTITION ({part})"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS{where} LOCATION {sql_string(folder)}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)}{where} SET LOCATION {sql_string(folder)}")
 
     def table(self, spec: tables.TableSpec) -> DataFrame:
         """The published columns of a table (partition and helper columns left out)."""
@@ -106,9 +149,14 @@ def conform(df: DataFrame, spec: tables.TableSpec) -> DataFrame:
 
 
 def refresh_table(wh: Warehouse, spec: tables.TableSpec, df: DataFrame) -> DataFrame:
-    """Replace a dimension's contents, keeping its comments and tags. Returns the table."""
-    name = wh.ensure(spec)
-    conform(df, spec).write.insertInto(name, overwrite=True)
+    """Replace a dimension's contents, keeping its comments and tags. Returns the table.
+
+    If the new rows can't be written, the table keeps its old ones.
+    """
+    wh.ensure(spec)
+    folder = wh.new_folder(spec.name)
+    conform(df, spec).write.parquet(folder)
+    wh.switch(spec.name, {None: folder})
     return wh.table(spec)
 
 
@@ -144,69 +192,51 @@ def write_partition(wh: Warehouse, spec: tables.TableSpec, df: DataFrame, load_i
         .partitionBy(LOAD_ID)
         .parquet(wh.location(spec.name))
     )
-    wh.add_partition(spec.name, LOAD_ID, load_id)
+    wh.add_partition(spec.name, load_id)
     wh.spark.sql(f"REFRESH TABLE {wh.name(spec.name)}")
 
 
-def write_load(wh: Warehouse, weather_rows: DataFrame, load_id: str, spec: tables.TableSpec = tables.WEATHER) -> None:
-    """Write one load of weather rows (and its file ledger) as partition ``load_id``.
+def write_load(
+    wh: Warehouse,
+    weather_rows: DataFrame,
+    load_id: str,
+    spec: tables.TableSpec = tables.WEATHER,
+    files: DataFrame | None = None,
+) -> None:
+    """Write one load of weather rows, then its ledger, as partition ``load_id``.
 
     Rows are sorted by station and date inside each file so Parquet statistics skip
     row groups for station and date filters. Writing the same ``load_id`` again
-    replaces it: the write is idempotent per load.
+    replaces it: the write is idempotent per load. ``files`` (``file_path``) lists what
+    the load takes, so that files without rows count as taken, too.
     """
     ensure_weather(wh, spec)
     write_partition(wh, spec, weather_rows, load_id, sort_by=("station_id", "date"))
     ledger = (
-        wh.spark.read.parquet(wh.location(spec.name))
+        wh.spark.table(wh.name(spec.name))
         .where(F.col(LOAD_ID) == load_id)
         .groupBy(F.col("source_file_path").alias("file_path"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+    if files is not None:
+        ledger = files.select("file_path").join(ledger, "file_path", "left").fillna(0, "row_count")
     write_partition(wh, ledger_spec(spec), ledger, load_id)
 
 
-@contextmanager
-def _static_overwrite(spark: SparkSession):
-    """Make ``insertInto(overwrite=True)`` replace every partition while the block runs."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "static")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
-def rebuild(wh: Warehouse, weather_rows: DataFrame, load_id: str, spec: tables.TableSpec = tables.WEATHER) -> None:
-    """Replace the whole fact table (and its ledger) with one load of rows.
+def settle_loads(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> None:
+    """Let the fact table show exactly the loads in its ledger.
 
-    A full load rebuilds rather than appends, so it never duplicates files that
-    incremental loads took earlier. The overwrite goes through the catalog, which also
-    drops the partition entries of the replaced loads; comments and tags stay.
+    A run cut short between the two writes leaves rows without a ledger entry. They are
+    hidden here, and their files count as new again.
     """
     ensure_weather(wh, spec)
-    rows = conform(weather_rows, spec).withColumn(LOAD_ID, F.lit(load_id)).sortWithinPartitions("station_id", "date")
-    with _static_overwrite(wh.spark):
-        rows.write.insertInto(wh.name(spec.name), overwrite=True)
-        written = wh.spark.table(wh.name(spec.name)).where(F.col(LOAD_ID) == load_id)
-        ledger = (
-            written.groupBy(F.col("source_file_path").alias("file_path"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .withColumn(LOAD_ID, F.lit(load_id))
-        )
-        ledger.write.insertInto(wh.name(ledger_spec(spec).name), overwrite=True)
-    wh.spark.sql(f"REFRESH TABLE {wh.name(spec.name)}")
-    wh.spark.sql(f"REFRESH TABLE {wh.name(ledger_spec(spec).name)}")
-
-
-def read_load(wh: Warehouse, load_id: str, spec: tables.TableSpec = tables.WEATHER) -> DataFrame:
-    """The published columns of one load of a fact-shaped table."""
-    path = wh.location(spec.name)
-    return wh.spark.read.parquet(path).where(F.col(LOAD_ID) == load_id).select(*spec.columns)
+    ledger = ledger_spec(spec).name
+    wh.recover_partitions(ledger)
+    finished, shown = wh.partitions(ledger), wh.partitions(spec.name)
+    for load_id in shown - finished:
+        wh.drop_partition(spec.name, load_id)
+    for load_id in finished - shown:
+        wh.add_partition(spec.name, load_id)
 
 
 def loaded_file_paths(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> DataFrame:
@@ -215,6 +245,17 @@ def loaded_file_paths(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) ->
     return wh.table(ledger_spec(spec)).select("file_path").distinct()
 
 
+def log_rejected(wh: Warehouse, files: DataFrame, load_id: str) -> None:
+    """Record the files whose header lacks a required column, leaving out those of other loads.
+
+    ``files`` is a file listing with header check.
+    """
+    name = wh.ensure(tables.REJECTED_FILES, partition_by=(LOAD_ID,))
+    known = wh.spark.table(name).where(F.col(LOAD_ID) != load_id)
+    bad = files.where(~F.col("loadable")).join(known, "file_path", "left_anti")
+    write_partition(wh, tables.REJECTED_FILES, bad, load_id)
+
+
 # ---------------------------------------------------------------------------------------
 # Clustered layout for range reads
 # ---------------------------------------------------------------------------------------

@@ -92,29 +92,10 @@ def parse_observations(
     )
 
 
-def bad_observation_text(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Raw rows of loadable files whose non-NULL date or value text does not parse."""
-    listing = with_header_check(files).where("loadable").select(F.col("file_path").alias("_file"))
-    joined = rows.join(broadcast_if_bounded(listing), rows["file_path"] == F.col("_file"), "left_semi")
-    bad_date = F.col("date").isNotNull() & parsing.lenient_compact_date(F.col("date")).isNull()
-    bad_value = F.col("data_value").isNotNull() & parsing.lenient_long(F.col("data_value")).isNull()
-    return joined.where(bad_date | bad_value)
-
-
 class UnparsableObservations(ValueError):
     """A strict load found a date or value it cannot parse; nothing was written."""
 
 
-def check_strict(rows: DataFrame, files: DataFrame) -> None:
-    """Raise before writing anything if any row of a loadable file has bad date or value text."""
-    found = bad_observation_text(rows, files).select("file_path", "id", "date", "data_value").limit(1).collect()
-    if found:
-        r = found[0]
-        raise UnparsableObservations(
-            f"unparsable observation in {r['file_path']}: id={r['id']!r} date={r['date']!r} value={r['data_value']!r}"
-        )
-
-
 # ---------------------------------------------------------------------------------------
 # Reading real CSV files
 # ---------------------------------------------------------------------------------------

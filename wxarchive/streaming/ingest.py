@@ -21,7 +21,7 @@ same id) leaves no duplicates:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,24 +29,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wxarchive import tables
-from wxarchive.operators.analytics import current_state
 from wxarchive.operators.slices import valid_observations
 from wxarchive.sinks import tables as store
+from wxarchive.sinks.current import merge_observations
 from wxarchive.sources import observations
 
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder in ``spark.checkpoint.dir``; where unset, one inside the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; streams need a shared checkpoint folder")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
 
 
-def weather_rows_of_batch(lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def weather_rows_of_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(weather rows, file listing with header check) of one micro-batch of lines."""
-    rows, files = observations.bind_lines(lines)
-    weather = observations.parse_observations(rows, files, strict=False)
-    return weather, observations.with_header_check(files)
+    return parsed(*observations.bind_lines(lines))
+
+
+def parsed(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(weather rows, file listing with header check) of raw rows and their files."""
+    return observations.parse_observations(rows, files), observations.with_header_check(files)
 
 
 class WeatherAppend:
@@ -64,20 +66,13 @@ class WeatherAppend:
 
 
 class RejectedFilesLog:
-    """Record the files of a batch whose header lacks a required column."""
-
-    SPEC = tables.TableSpec(
-        name="rejected_files",
-        ddl="file_path STRING, header STRING, missing_columns ARRAY<STRING>",
-        comment="Landed observation files that could not be loaded, with the header names they lack.",
-    )
+    """Record the files of a batch whose header lacks a required column, each file once."""
 
     def __init__(self, wh: store.Warehouse, name: str):
         self.wh, self.name = wh, name
 
     def __call__(self, weather: DataFrame, files: DataFrame, batch_id: int) -> None:
-        bad = files.where(~F.col("loadable")).select("file_path", "header", "missing_columns")
-        store.write_partition(self.wh, self.SPEC, bad, f"{self.name}-{batch_id:012d}")
+        store.log_rejected(self.wh, files, f"{self.name}-{batch_id:012d}")
 
 
 class CountsByElementYear:
@@ -102,59 +97,13 @@ class CountsByElementYear:
 
 
 class CurrentStateMerge:
-    """Merge a batch into a table keyed by (station_id, date, element); the newest file wins.
-
-    The table is partitioned by year of date. A batch reads only the partitions of
-    the years it touches, merges them with its rows, and rewrites just those
-    partitions. The merged rows are checkpointed first, so the rewrite does not read
-    the files it replaces. The winner of a key does not depend on batch order or
-    repetition, so replays and reruns change nothing.
-    """
-
-    SPEC = tables.TableSpec(
-        name="weather_current",
-        ddl=tables.WEATHER.ddl,
-        comment="Current state of each station, date and element: the row of the newest file.",
-        key=("station_id", "date", "element"),
-    )
+    """Merge a batch into the table keyed by (station_id, date, element); the newest file wins."""
 
     def __init__(self, wh: store.Warehouse):
         self.wh = wh
 
     def __call__(self, weather: DataFrame, files: DataFrame, batch_id: int) -> None:
-        spark = self.wh.spark
-        incoming = weather.where(F.col("station_id").isNotNull() & F.col("date").isNotNull()).withColumn(
-            "year", F.year("date")
-        )
-        years = [r[0] for r in incoming.select("year").distinct().collect()]
-        if not years:
-            return
-        name = self.wh.ensure(self.SPEC, partition_by=("year",), partition_types={"year": "INT"})
-        existing = spark.table(name).where(F.col("year").isin(years))
-        merged = current_state(existing.drop("year").unionByName(incoming.drop("year")))
-        merged = merged.withColumn("year", F.year("date")).checkpoint(eager=True)
-        (
-            # Range partitioning splits a year (and a station holding many of its rows)
-            # across tasks by date, so no single task writes a whole year.
-            merged.repartitionByRange("year", "station_id", "date")
-            .sortWithinPartitions("year", "station_id", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(self.wh.location(self.SPEC.name))
-        )
-        for y in years:
-            self.wh.add_partition(self.SPEC.name, "year", y)
-        spark.sql(f"REFRESH TABLE {name}")
-
-    def table(self) -> DataFrame:
-        return self.wh.table(self.SPEC)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``spark.checkpoint.dir`` the RDD checkpoint folder, as ``DataFrame.checkpoint`` needs."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+        merge_observations(self.wh, weather)
 
 
 # Files per micro-batch. A run still takes every new file (in several batches), but a
@@ -176,15 +125,28 @@ def run_observation_stream(
     (weather rows, file listing, batch id). Batches hold at most
     ``max_files_per_trigger`` files (``None`` for no limit).
     """
-    ensure_checkpoint_dir(spark)
     lines = observations.observation_lines(spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    return run_batches(lines, weather_rows_of_batch, checkpoint, sinks, query_name)
+
+
+def run_batches(
+    source: DataFrame,
+    read: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    checkpoint: str,
+    sinks: Sequence,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Give what ``source`` has beyond ``checkpoint`` to the sinks, batch by batch, then stop.
+
+    ``read`` turns a batch into (weather rows, file listing with header check).
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Several actions read the batch (headers, size checks, each sink): keep its
-        # lines once, memory first and spilling to disk, instead of rereading the files.
-        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # rows once, memory first and spilling to disk, instead of rereading the files.
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            weather, files = weather_rows_of_batch(lines, batch_id)
+            weather, files = read(kept)
             files = files.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 for sink in sinks:
@@ -192,9 +154,9 @@ def run_observation_stream(
             finally:
                 files.unpersist()
         finally:
-            lines.unpersist()
+            kept.unpersist()
 
-    writer = lines.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
     q = writer.start()

@@ -80,6 +80,13 @@ WEATHER = TableSpec(
     key=("station_id", "date", "element"),
 )
 
+REJECTED_FILES = TableSpec(
+    name="rejected_files",
+    ddl="file_path STRING, header STRING, missing_columns ARRAY<STRING>",
+    comment="Landed observation files that could not be loaded, with the header names they lack.",
+    key=("file_path",),
+)
+
 PUBLISHED = (COUNTRIES, STATES, STATIONS, WEATHER)
 SPECS = {spec.name: spec for spec in PUBLISHED}
 
