@@ -28,7 +28,7 @@ SKETCHES, RUNS_IN_SKETCH = 20, 5
 #: In the first round, up to so many texts of a bucket are compared with all others in it; in each
 #: later one, as many times more.
 LEADERS = 8
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Letters and digits in lower case, and all bytes that aren't ASCII, make words.
 TO_SPACES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 ODD = np.random.default_rng(20).integers(1, 1 << 63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)

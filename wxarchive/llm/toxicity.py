@@ -35,7 +35,7 @@ MARKING_RATIO = 20.0
 LARGEST, FARTHEST = 4, 24
 #: The share of its length that a toxic window keeps at most.
 SHORTENED = 0.75
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 WORD = re.compile(r"\w+")
 #: Longer unbroken runs are compressed in windows of this many letters.
 WINDOW = 64
