@@ -31,5 +31,6 @@ def components(links: DataFrame) -> DataFrame:
     found = steps[0]
     for step in steps[1:]:
         found = found.join(step.toDF("into", "next"), "into", "left").select("node", F.coalesce("next", "into").alias("into"))
+    found = stored(found)
     smallest = found.groupBy("into").agg(F.min("node").alias("component"))
-    return found.join(smallest, "into").select("node", "component")
+    return stored(found.join(smallest, "into").select("node", "component"))

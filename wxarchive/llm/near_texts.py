@@ -112,25 +112,25 @@ def verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return both.filter(similar("runs_a", "runs_b")).select("a", "b")
 
 
-def similar_links(members: DataFrame, runs: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar texts sharing a bucket; `members`: bucket, node.
+def similar_classes(members: DataFrame, runs: DataFrame) -> DataFrame:
+    """`node` and `component` of the texts similar to others in a bucket; `members`: bucket, node.
 
     In each round a few texts of every bucket are compared with all of it that isn't connected
     with them yet. Rounds go on until all texts of a bucket are connected or have been compared.
     """
     links = members.sparkSession.createDataFrame([], "a long, b long")
-    waiting, known = members.withColumn("led", F.lit(False)), members.select("node", F.col("node").alias("component")).distinct()
+    waiting, known = members.withColumn("led", F.lit(False)), links.toDF("node", "component")
     turn = 0
     while True:
         own = waiting.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
         own = own.filter("not led")  # a text that has led was compared with the whole bucket
         slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS ** (2 * turn + 1))).alias("slot")
         leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component")).alias("leader"))
-        leaders = leaders.select("bucket", F.col("leader.node").alias("a"), F.col("leader.component").alias("component_a"))
+        leaders = stored(leaders.select("bucket", F.col("leader.node").alias("a"), F.col("leader.component").alias("component_a")))
         pairs = own.join(leaders, "bucket").filter("component != component_a")
         pairs = stored(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
         if pairs.isEmpty():
-            return links
+            return known
         links = stored(links.union(verified(pairs, runs)))
         now_led = leaders.select("bucket", F.col("a").alias("node"), F.lit(True).alias("now"))
         waiting = waiting.join(now_led, ["bucket", "node"], "left")
@@ -180,8 +180,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 yield pd.DataFrame({"node": own["row"], "runs": [labelled_runs(t).tobytes() for t in own["text"]]})
 
     runs = stored(rows.select("row", F.xxhash64("row").alias("spread"), "text").mapInPandas(runs_of, "node long, runs binary"))
-    found = components(similar_links(members, runs))
-    classed = base.join(stored(found), "node", "left").select("row", "key", F.coalesce("component", "node").alias("class"))
+    found = similar_classes(members, runs)
+    classed = base.join(found, "node", "left").select("row", "key", F.coalesce("component", "node").alias("class"))
     first = F.struct(F.isnull("key"), "key", "row")
     groups = stored(classed.groupBy("class").agg(F.min(first).alias("first"), F.count("*").alias("class_size")))
     return classed.join(groups, "class").select(
