@@ -38,17 +38,20 @@ def pack(
     """
     spark = docs.sparkSession
     vocabulary = bpe.broadcast_vocabulary(spark, vocabulary_file)
-    ids = F.concat(bpe.encoded(F.col("text"), vocabulary), F.lit(struct.pack("<I", end_id)))
+    end = struct.pack("<I", end_id)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, before = TaskContext.get().partitionId(), 0
+        own, part, before = bpe.codec(vocabulary.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            n = batch["ids"].map(len).to_numpy(np.int64) // 4
-            ends = before + np.cumsum(n)
-            yield batch.assign(part=part, place=ends - n, doc_tokens=n)
-            before = int(ends[-1]) if len(ends) else before
+            for at in range(0, len(batch), BATCH_ROWS):
+                some = batch.iloc[at : at + BATCH_ROWS]
+                ids = [own.encode(t) + end for t in some["text"]]
+                n = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+                ends = before + np.cumsum(n)
+                yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "ids": ids, "part": part, "place": ends - n, "doc_tokens": n})
+                before = int(ends[-1])
 
-    rows = texts(docs, key, text).select(F.col("key").alias("doc_id"), ids.alias("ids"))
+    rows = texts(docs, key, text).withColumnRenamed("key", "doc_id")
     kind = rows.schema["doc_id"].dataType.simpleString()
     rows = stored(rows.mapInPandas(placed, f"doc_id {kind}, ids binary, part int, place long, doc_tokens long"))
     totals = sorted(rows.groupBy("part").agg(F.sum("doc_tokens")).toLocalIterator())
