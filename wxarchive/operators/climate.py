@@ -74,28 +74,32 @@ def temperature_anomalies(
 ) -> DataFrame:
     """Monthly mean daily high minus the station's normal for that month, for well-covered months."""
     monthly = (
-        daily.where(F.col("tmax_c").isNotNull())
+        daily.where(F.col("tmax_c").isNotNull() & F.col("station_id").isNotNull())
         .groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.avg("tmax_c").alias("mean_tmax_c"), F.count("tmax_c").alias("_n"))
-        .where(F.col("_n") * 100 >= F.lit(min_pct) * days_in_month(F.col("year"), F.col("month")))
+        .agg(F.sum("tmax_c").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     )
-    normals = climate_normals(daily, years, min_pct).where(F.col("normal_tmax_c").isNotNull())
-    return monthly.join(normals.select("station_id", "month", "normal_tmax_c"), ["station_id", "month"]).select(
-        "station_id",
-        "year",
-        "month",
-        "mean_tmax_c",
-        "normal_tmax_c",
-        (F.col("mean_tmax_c") - F.col("normal_tmax_c")).alias("anomaly_c"),
+    # The normals come from the same monthly sums: one row per year of a station and month.
+    same_month = Window.partitionBy("station_id", "month")
+    in_period = F.col("year").between(*years)
+    total = F.sum(F.when(in_period, F.col("_sum"))).over(same_month)
+    days = F.sum(F.when(in_period, F.col("_n"))).over(same_month)
+    covered = days * 100 >= F.lit(min_pct) * month_days_column(F.col("month"), *years)
+    mean, normal = F.col("_sum") / F.col("_n"), F.col("normal_tmax_c")
+    return (
+        monthly.withColumn("normal_tmax_c", F.when(covered, total / days))
+        .where(normal.isNotNull() & (F.col("_n") * 100 >= F.lit(min_pct) * days_in_month(F.col("year"), F.col("month"))))
+        .select("station_id", "year", "month", mean.alias("mean_tmax_c"), normal, (mean - normal).alias("anomaly_c"))
     )
 
 
 def annual_extremes(valid: DataFrame) -> DataFrame:
     """Yearly highest daily high and lowest daily low per station, each with its earliest date."""
     rows = valid.where(F.col("element").isin("TMAX", "TMIN") & F.col("date").isNotNull())
+    # Each value's earliest date first: a hash aggregation that leaves few rows to sort.
+    rows = rows.groupBy("station_id", F.year("date").alias("year"), "element", "data_value").agg(F.min("date").alias("date"))
     v, d = F.col("data_value"), F.col("date")
     is_max, is_min = F.col("element") == "TMAX", F.col("element") == "TMIN"
-    return rows.groupBy("station_id", F.year("date").alias("year")).agg(
+    return rows.groupBy("station_id", "year").agg(
         (F.max(F.when(is_max, v)) / F.lit(10.0)).alias("max_tmax_c"),
         F.min_by(d, F.when(is_max, F.struct(-v, d))).alias("max_tmax_date"),
         (F.min(F.when(is_min, v)) / F.lit(10.0)).alias("min_tmin_c"),
