@@ -39,3 +39,8 @@ def test_grain_violations_expands_only_repeated_keys(spark, medium):
     expand = [i for i, line in enumerate(lines) if "Expand" in line]
     join = [i for i, line in enumerate(lines) if "Join" in line and "Broadcast" not in line]
     assert expand and join and max(expand) < min(join)
+
+
+def test_temperature_anomalies_scan_observations_once(spark, small):
+    plan = plan_of(reports.temperature_anomalies(spark, small))
+    assert sum("observation_rows" in line and "ReadSchema" in line for line in plan.splitlines()) == 1

@@ -206,7 +206,9 @@ def precipitation_extremes(daily: DataFrame) -> DataFrame:
     wet day ends it, and a spell counts in the year it starts.
     """
     rain = daily.where(F.col("prcp_mm").isNotNull()).select("station_id", "date", "prcp_mm")
-    wettest = rain.groupBy("station_id", F.year("date").alias("year")).agg(
+    # Each amount's earliest date first: a hash aggregation that leaves few rows to sort.
+    amounts = rain.groupBy("station_id", F.year("date").alias("year"), "prcp_mm").agg(F.min("date").alias("date"))
+    wettest = amounts.groupBy("station_id", "year").agg(
         F.max("prcp_mm").alias("max_prcp_mm"),
         F.min_by(F.col("date"), F.struct(-F.col("prcp_mm"), F.col("date"))).alias("max_prcp_date"),
     )
