@@ -109,6 +109,15 @@ def test_vector_links_equal_brute_force(spark):
     assert found.sort_values("vec_id").n_links.tolist() == links.tolist()
 
 
+def test_chained_vectors_share_a_component(spark):
+    degrees = [0, 20, 10, 100, 140, 130, 110, 120, 200]  # neighbours ten degrees apart are linked
+    rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 1) for i, d in enumerate(degrees)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).toPandas()
+    found = found.sort_values("vec_id")
+    assert found.component_id.tolist() == [0, 0, 0, 3, 3, 3, 3, 3, 8]
+    assert found[found.kept].vec_id.tolist() == [0, 3, 8]
+
+
 def test_toxicity_learns_marking_words(spark):
     rows = [(i, prose(i, 40) + (" grubworm mudbrain" if i % 4 == 0 else ""), i % 4 == 0) for i in range(400)]  # invented insults
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")

@@ -89,8 +89,19 @@ def leaves(trees: list[list[Split]], vectors: np.ndarray) -> list[list[int]]:
     return [sorted(x) for x in found]
 
 
+def smallest_reachable(linked: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the smallest of `node` that links lead to, its own included."""
+    to, new = node.copy(), np.ones(len(node), bool)
+    for start in np.argsort(node):
+        reached = np.array([start]) if new[start] else []
+        while len(reached):
+            to[reached], new[reached] = node[start], False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & new)
+    return to
+
+
 def compare(tile: pd.DataFrame) -> pd.DataFrame:
-    """Links within a tile: each node's number of linked vectors, and one linked node it leads to.
+    """Links within a tile: each node's number of linked vectors, and the smallest node that links lead to.
 
     A tile of one block compares it with itself, one of two blocks compares these with each other.
     """
@@ -111,8 +122,7 @@ def compare(tile: pd.DataFrame) -> pd.DataFrame:
     for r, own in enumerate(before):
         met[r, [names[i] for i in own]] = 1
     first = linked & (met @ met.T == 0)
-    to = np.where(linked, node[None, :], np.iinfo(np.int64).max).min(axis=1)
-    return pd.DataFrame({"node": node, "links": first @ copies, "to": np.minimum(to, node)})
+    return pd.DataFrame({"node": node, "links": first @ copies, "to": smallest_reachable(linked, node)})
 
 
 def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
