@@ -133,3 +133,16 @@ def test_text_outweighs_a_wrong_declaration(spark):
     rows += [(60, texts["de"] * 3, "en", None, None), (61, None, "de", None, None)]
     found = {r.doc_id: r.language for r in language.identify_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found[60] == "de" and found[61] == "de" and found[1] == "en"
+
+
+def test_texts_in_no_known_language_are_dropped(spark):
+    import corpus_pipeline
+
+    texts = {"en": "the weather of the north and the sea", "de": "das wetter und die nacht ist schön"}
+    rows = [(i, f"{texts['en' if i % 2 else 'de']} " * 50, "en" if i % 2 else "de", "h", "x") for i in range(200)]
+    # Made up for the test: junk and foreign scripts that declare a known language, then short clean texts.
+    odd = ["%$#@ 9f8a7s6d5f 0x0x xkqzj vvwq zzkp", "Привет мир, как дела сегодня", "漢字かな交じり文です今日は"]
+    rows += [(200 + i, t, "de", "h", "x") for i, t in enumerate(odd)]
+    rows += [(300, "the north", "en", "h", "x"), (301, "die nacht", "de", "h", "x")]
+    kept = corpus_pipeline.drop_unknown_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(200), 300, 301]

@@ -3,7 +3,8 @@
 Each language's posterior combines how well the text's byte triples fit the language, what the
 markup or metadata declares, and how the host's other rows are declared. Host priors are smoothed
 towards those of the address suffix, and these towards all rows. Every count comes from grouped
-aggregation over all rows.
+aggregation over all rows. One more outcome is that a text is in none of these languages: its
+triples then follow a flattened mean of all languages, or no pattern at all.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ BUCKETS, SLICE = 1 << 14, 1 << 8
 LEAST_SHARE = 0.001
 #: Neighbouring triples overlap and say the same thing: a text weighs as so many triples at most.
 TEXT_WEIGHT = 60.0
+#: The share of a text that may be noise in any language, such as names and numbers.
+NOISE = 0.1
+#: The share of texts expected to be in none of the languages.
+NONE_SHARE = 0.01
 #: How often a declaration is right.
 DECLARED_RIGHT = 0.9
 #: Rows by which a host's prior leans towards its suffix's, and a suffix's towards that of all rows.
@@ -37,7 +42,10 @@ def triples(text: str) -> np.ndarray:
 
 
 def text_model(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log probabilities of the buckets in each language, learnt from the rows that declare it."""
+    """How much likelier each bucket is in each language than in none of them, as logarithms.
+
+    Learnt from the rows that declare the language.
+    """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((len(languages), BUCKETS), np.int64)
@@ -58,7 +66,10 @@ def text_model(rows: DataFrame, languages: list[str]) -> np.ndarray:
     for i, part, n in known.mapInPandas(counted, kind).groupBy("i", "part").applyInPandas(added, kind).collect():
         counts[i, part] = n
     counts = counts.reshape(len(languages), BUCKETS) + 0.5
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    flat = np.sqrt(shares.mean(axis=0))
+    none = (flat / flat.sum() + 1 / BUCKETS) / 2
+    return np.log(((1 - NOISE) * shares + NOISE / BUCKETS) / none)
 
 
 def identify(
@@ -66,9 +77,10 @@ def identify(
 ) -> DataFrame:
     """Per row `key`, `language` and `confidence`, the language's posterior probability.
 
+    `language` is the likeliest one; if the text is rather in none of them, `confidence` is low.
     Languages are those that rows declare often enough. A null piece of evidence counts for
-    nothing: an empty text without declaration and host gets the most common language at its
-    share of all rows. If no row declares a language, `language` is null and `confidence` 0.
+    nothing: an empty text without declaration and host gets the most common language at about
+    its share of all rows. If no row declares a language, `language` is null and `confidence` 0.
     Texts count whole; repeated rows are judged each.
     """
     empty = lambda c: F.coalesce(c.cast("string"), F.lit(""))
@@ -103,11 +115,12 @@ def identify(
     known = F.when(F.col("declared").isin(languages), F.col("declared"))
     right, wrong = F.lit(float(np.log(DECLARED_RIGHT))), F.lit(float(np.log((1 - DECLARED_RIGHT) / max(len(languages) - 1, 1))))
     says = F.array(*[F.when(known.isNull(), 0.0).when(known == x, right).otherwise(wrong) for x in languages])
-    scored = rows.select("key", "host", "suffix", fits("text").alias("fit"), says.alias("says"))
+    none = F.lit(float(np.log(NONE_SHARE))) + F.when(known.isNull(), 0.0).otherwise(wrong)
+    scored = rows.select("key", "host", "suffix", fits("text").alias("fit"), says.alias("says"), none.alias("none"))
     scored = scored.join(hosts, ["host", "suffix"], "left").withColumn("prior", F.coalesce("prior", every))
     logs = F.zip_with(F.zip_with("fit", "says", lambda a, b: a + b), F.transform("prior", lambda p: F.log(p)), lambda a, b: a + b)
-    scored = scored.select("key", logs.alias("logs")).withColumn("best", F.array_max("logs"))
-    mass = F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))
+    scored = scored.select("key", "none", logs.alias("logs")).withColumn("best", F.array_max("logs"))
+    mass = F.aggregate("logs", F.exp(F.col("none") - F.col("best")), lambda a, x: a + F.exp(x - F.col("best")))
     names = F.array(*map(F.lit, languages))
     return scored.select("key", F.element_at(names, F.array_position("logs", F.col("best")).cast("int")).alias("language"), (1 / mass).alias("confidence"))
 
