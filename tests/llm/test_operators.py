@@ -146,3 +146,11 @@ def test_texts_in_no_known_language_are_dropped(spark):
     rows += [(300, "the north", "en", "h", "x"), (301, "die nacht", "de", "h", "x")]
     kept = corpus_pipeline.drop_unknown_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(r.doc_id for r in kept.collect()) == [*range(200), 300, 301]
+
+
+def test_a_language_of_few_rows_is_found(spark):
+    rare = "tämä lause kertoo säästä ja merestä, ja yöllä tuulee " * 30
+    rows = [(i, "the weather of the north and the sea", "en", "h", "x") for i in range(3000)]
+    rows += [(3000, rare, "fi", "h", "x"), (3001, rare, "fi", "h", "x"), (3002, rare[:200], None, "h", "x")]
+    found = {r.doc_id: r.language for r in language.identify_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i] for i in (0, 3000, 3001, 3002)] == ["en", "fi", "fi", "fi"]

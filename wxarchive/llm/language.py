@@ -20,8 +20,8 @@ from wxarchive.llm.shared import column, stored
 
 #: Byte triples are counted in this many buckets, sent in slices.
 BUCKETS, SLICE = 1 << 14, 1 << 8
-#: A language must be declared by this share of rows to be considered.
-LEAST_SHARE = 0.001
+#: A language needs this many triples of text that declares it, whatever its share of rows.
+LEAST_TRIPLES = 500
 #: Neighbouring triples overlap and say the same thing: a text weighs as so many triples at most.
 TEXT_WEIGHT = 60.0
 #: The share of a text that may be noise in any language, such as names and numbers.
@@ -78,19 +78,18 @@ def identify(
     """Per row `key`, `language` and `confidence`, the language's posterior probability.
 
     `language` is the likeliest one; if the text is rather in none of them, `confidence` is low.
-    Languages are those that rows declare often enough. A null piece of evidence counts for
+    Languages are those that rows with enough text to learn from declare. A null piece of evidence counts for
     nothing: an empty text without declaration and host gets the most common language at about
-    its share of all rows. If no row declares a language, `language` is null and `confidence` 0.
+    its share of all rows. If there is no such language, `language` is null and `confidence` 0.
     Texts count whole; repeated rows are judged each.
     """
     empty = lambda c: F.coalesce(c.cast("string"), F.lit(""))
     rows = df.select(key.alias("key"), empty(text).alias("text"), F.lower(empty(declared)).alias("declared"), empty(host).alias("host"), empty(suffix).alias("suffix"))
-    by_host = stored(rows.filter("declared != ''").groupBy("host", "suffix", "declared").count())
-    shares = by_host.groupBy("declared").agg(F.sum("count").alias("n"))
-    total = shares.agg(F.sum("n")).first()[0]
-    if not total:
+    by_host = stored(rows.filter("declared != ''").groupBy("host", "suffix", "declared").agg(F.count("*").alias("count"), F.sum(F.octet_length("text")).alias("triples")))
+    shares = by_host.groupBy("declared").agg(F.sum("count").alias("n"), F.sum("triples").alias("triples"))
+    common = sorted((r.declared, r.n) for r in shares.filter(F.col("triples") >= LEAST_TRIPLES).collect())
+    if not common:
         return rows.select("key", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"))
-    common = sorted((r.declared, r.n) for r in shares.filter(F.col("n") >= LEAST_SHARE * total).collect())
     languages, overall = [x for x, _ in common], np.array([n for _, n in common], float)
     overall /= overall.sum()
     model = rows.sparkSession.sparkContext.broadcast(text_model(rows, languages))
