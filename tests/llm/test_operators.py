@@ -85,6 +85,11 @@ def test_near_copies_share_a_class(docs):
     assert found[found.doc_id == 6].kept.sum() == 1 and found[found.doc_id.isin([3, 4, 8])].kept.all()
 
 
+def test_runs_added_in_front_count_up_to_the_limit():
+    runs = np.random.default_rng(4).integers(1, 1 << 63, 100, np.uint64)
+    assert near_texts.aligned_similarity(runs[20:], runs) == near_texts.aligned_similarity(runs[:80], runs) == 0.8
+
+
 def test_word_scores_equal_a_plain_count(docs):
     found = class_model.score(docs, F.coalesce(F.col("doc_id") != 9, F.lit(True))).toPandas()
     texts = {i: t or "" for i, t in docs.select("doc_id", "text").toPandas().itertuples(index=False)}

@@ -85,7 +85,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """
     total = len(a) + len(b)
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at_a - at_b) <= total * (1 - SIMILARITY) / (1 + SIMILARITY)
+    near = np.abs(at_a - at_b) <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6  # rounding must not narrow the band
     at_a, at_b = at_a[near], at_b[near]
     n = len(at_a)
     if n < SIMILARITY * (total - n):
