@@ -90,6 +90,14 @@ def test_runs_added_in_front_count_up_to_the_limit():
     assert near_texts.aligned_similarity(runs[20:], runs) == near_texts.aligned_similarity(runs[:80], runs) == 0.8
 
 
+def test_short_near_copies_share_a_class(spark):
+    short = [prose(100 + i, 8 + i % 2) for i in range(200)]
+    longer = [f"{t} extra" if i % 4 < 2 else f"extra {t}" for i, t in enumerate(short)]
+    docs = spark.createDataFrame(list(enumerate(short + longer)), "doc_id long, text string")
+    found = near_texts.near_duplicates(docs).toPandas()
+    assert (found.class_id == found.doc_id % 200).all()
+
+
 def test_word_scores_equal_a_plain_count(docs):
     found = class_model.score(docs, F.coalesce(F.col("doc_id") != 9, F.lit(True))).toPandas()
     texts = {i: t or "" for i, t in docs.select("doc_id", "text").toPandas().itertuples(index=False)}

@@ -23,8 +23,10 @@ from wxarchive.llm.shared import maybe_in, noted, stored, texts
 
 WORDS_IN_RUN = 5
 SIMILARITY = 0.8
-#: Sketches per text and runs in each: similar texts miss all of them about three times in 10,000.
+#: Sketches per text and runs in each: similar texts miss all of them less than seven times in 10,000.
 SKETCHES, RUNS_IN_SKETCH = 20, 5
+#: Texts of up to so many runs rarely share all runs of a sketch, so they get some more of fewer runs.
+SHORT, SHORT_SKETCHES, RUNS_IN_SHORT_SKETCH = 40, 10, 2
 #: In the first round, up to so many texts of a bucket are compared with all others in it; in each
 #: later one, as many times more.
 LEADERS = 8
@@ -69,12 +71,16 @@ def labelled_runs(text: str) -> np.ndarray:
 
 
 def sketches(runs: np.ndarray) -> list[int]:
-    """A bucket for each hash function: its first few runs, in text order."""
+    """A bucket for each hash function: its first few runs, in text order. Short texts have more buckets."""
     out = []
     for i, odd in enumerate(ODD):
         mixed = (runs ^ (runs >> np.uint64(32))) * odd
-        few = np.sort(np.argpartition(mixed, RUNS_IN_SKETCH - 1)[:RUNS_IN_SKETCH]) if len(runs) > RUNS_IN_SKETCH else slice(None)
-        out.append(xxhash.xxh64_intdigest(runs[few].tobytes(), i) - (1 << 63))
+        sizes = [(RUNS_IN_SKETCH, i)]
+        if len(runs) <= SHORT and i < SHORT_SKETCHES:
+            sizes.append((RUNS_IN_SHORT_SKETCH, SKETCHES + i))
+        for size, seed in sizes:
+            few = np.sort(np.argpartition(mixed, size - 1)[:size]) if len(runs) > size else slice(None)
+            out.append(xxhash.xxh64_intdigest(runs[few].tobytes(), seed) - (1 << 63))
     return out
 
 
