@@ -111,6 +111,22 @@ def test_word_scores_equal_a_plain_count(docs):
         assert own.base_score == pytest.approx(base) and own.n_known == sum(counts[w] > 0 for w in words)
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    r = random.Random(5)
+    some = lambda kind: f"{kind}{int(600 * r.random() ** 2)}xyz"  # all with one ending, high numbers rare
+    texts = [" ".join(f"the {some('n')} will {some('v')}" for _ in range(60)) for _ in range(200)]
+    right = " ".join(f"the n{i}xyz will v{i}xyz" for i in range(570, 600))
+    swapped = " ".join(f"the v{i}xyz will n{i}xyz" for i in range(570, 600))
+    docs = spark.createDataFrame([*enumerate(texts), (1000, right), (1001, swapped)], "doc_id long, text string")
+    scores = lambda: {x.doc_id: x for x in class_model.score(docs, F.col("doc_id") < 1000).collect()}
+    found = scores()
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1001].score + 10
+    monkeypatch.setattr(class_model, "HELD_WORDS", 100)  # joined words count as those at hand do
+    joined = scores()
+    assert all(joined[i].score == pytest.approx(found[i].score) and joined[i].n_known == found[i].n_known for i in found)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((40, 8)).repeat(5, axis=0) + 0.05 * rng.standard_normal((200, 8))

@@ -1,10 +1,11 @@
 """Language-model scores from a bigram model over word classes.
 
-The most frequent words stand for themselves and all others for their endings; these units are
-sorted into classes by exchange: each moves to the class where the class bigrams of the corpus
-become most likely, until none gains. A text's probability is the product of its class transitions
+First, the most frequent words stand for themselves and all others for their endings; these units
+are sorted into classes by exchange: each moves to the class where the class bigrams of the corpus
+become most likely, until none gains. Then every word of the training texts joins the class that its
+own neighbours' classes make most likely; only words not seen there go by their endings. A text's probability is the product of its class transitions
 and of each word's share of its class. All words and bigrams of the training texts are counted.
-Counts of frequent words are at hand while texts are read; those of rare ones are joined.
+Counts and classes of frequent words are at hand while texts are read; those of rare ones are joined.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from wxarchive.llm.shared import column, stored
 WORD_UNITS, ENDING_UNITS = 512, 64
 CLASSES = 48
 EXCHANGE_ROUNDS = 8
-#: Words whose counts every task holds; the others' counts are joined.
+#: Words whose counts and classes every task holds; those of the others are joined.
 HELD_WORDS = 50_000
 #: The end of a text, counted as a word. Words hold no white space.
 END = b"\n"
@@ -129,6 +130,51 @@ def count_bigrams(train: DataFrame, units) -> np.ndarray:
     return out.reshape(size, size)
 
 
+def classify(train: DataFrame, units, classes: np.ndarray, between: np.ndarray) -> DataFrame:
+    """`word`, `n` and `class` of every word in `train`, by the classes that its neighbours' units are in."""
+
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, found = Units(units.value), Counter()
+
+        def table() -> pd.DataFrame:
+            return pd.DataFrame({"word": [w for w, _ in found], "slot": [c for _, c in found], "n": list(found.values())})
+
+        for batch in batches:
+            for text in batch["text"]:
+                words = [END, *words_of(text)]
+                near = classes[np.fromiter(map(own.__getitem__, words), np.int64, len(words))]
+                found.update(zip(words, near[1:].tolist()))
+                found.update(zip(words[1:], (near[:-1] + CLASSES).tolist()))
+                if len(found) > HELD_WORDS * 8:
+                    yield table()
+                    found.clear()
+        if found:
+            yield table()
+
+    logs = np.log(between + SMOOTHING)
+    sizes = np.log((between + SMOOTHING).sum(axis=1)), np.log((between + SMOOTHING).sum(axis=0))
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                near = np.zeros((len(batch), 2 * CLASSES))
+                near[np.repeat(np.arange(len(batch)), batch["slots"].map(len)), np.concatenate(batch["slots"])] = np.concatenate(batch["ns"])
+                after, before = near[:, :CLASSES], near[:, CLASSES:]
+                fit = after @ logs.T + before @ logs - after.sum(axis=1)[:, None] * sizes[0] - before.sum(axis=1)[:, None] * sizes[1]
+                yield pd.DataFrame({"word": batch["word"], "n": before.sum(axis=1).astype(np.int64), "class": fit.argmax(axis=1)})
+
+    slots = train.mapInPandas(neighbours, "word binary, slot int, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
+    words = slots.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("s"))
+    return words.select("word", F.col("s.slot").alias("slots"), F.col("s.n").alias("ns")).mapInPandas(chosen, "word binary, n long, class int")
+
+
+class Places(dict):
+    """The place of each held word; -1 for others."""
+
+    def __missing__(self, word: bytes) -> int:
+        return -1
+
+
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of every row's whole text under models learnt from the rows where `training` holds.
 
@@ -137,77 +183,99 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     model). Null and empty texts consist of their end. Without training rows every word is equally
     unlikely. Repeated rows are scored, and counted in training, each.
     """
-    rows = docs.select(column(key).alias("key"), F.coalesce(column(text), F.lit("")).alias("text"), training.alias("training"))
+    rows = docs.select(column(key).alias("key"), F.coalesce(column(text), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     context = rows.sparkSession.sparkContext
     train = rows.filter("training").select("text")
     counts = stored(count_words(train))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
-    held_counts = dict(zip(map(bytes, top["word"]), top["n"].tolist(), strict=True))
-    held = context.broadcast(held_counts)
-    units = context.broadcast({w: i for i, w in enumerate(list(held_counts)[:WORD_UNITS])})
+    top = counts.orderBy(F.desc("n"), "word").limit(WORD_UNITS).toPandas()
+    units = context.broadcast({bytes(w): i for i, w in enumerate(top["word"])})
     bigrams = count_bigrams(train, units)
-    classes = exchange(bigrams)
-
-    # The share of a word in its class needs the class's tokens and how many different words they are.
-    n_classes = int(classes.max()) + 1
-    size_of = np.bincount(classes, bigrams.sum(axis=0), n_classes)
-    between = np.zeros((n_classes, n_classes))
-    np.add.at(between, (classes[:, None], classes[None, :]), bigrams)
-    moves = np.log10((between + SMOOTHING) / (between + SMOOTHING).sum(axis=1, keepdims=True))
-    words_in = count_members(counts, units, classes, n_classes)
-    share = np.log10(size_of + SMOOTHING * (words_in + 1))
-    step = context.broadcast((classes, moves - share[None, :]))
+    unit_class = exchange(bigrams)
+    between = np.zeros((CLASSES, CLASSES))
+    np.add.at(between, (unit_class[:, None], unit_class[None, :]), bigrams)
+    classed = stored(classify(train, units, unit_class, between))
+    top = classed.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    held = context.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, top["class"].to_numpy(np.int64), np.log10(top["n"].to_numpy(float) + SMOOTHING)))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known = Units(units.value), held.value
-        logs = {w: float(np.log10(n + SMOOTHING)) for w, n in known.items()}
-        unit_class, steps = step.value
+        places, held_class, held_log = held.value
+        places = Places(places)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             out = []
             for text in batch["text"]:
-                words = words_of(text)
-                found = unit_class[np.fromiter(map(own.__getitem__, [END, *words]), np.int64, len(words) + 1)]
-                at_hand = [x for x in map(logs.get, words) if x is not None]
-                rare = Counter([w for w in words if w not in known]) if len(at_hand) < len(words) else {}
-                out.append((row, len(words), len(at_hand), sum(at_hand), float(steps[found[:-1], found[1:]].sum()), list(rare), list(rare.values())))
+                words = [END, *words_of(text)]
+                at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+                known = at >= 0
+                own = np.zeros(len(words), np.int64)
+                own[known] = held_class[at[known]]
+                for i in np.flatnonzero(~known):
+                    own[i] = unit_class[unit_of_ending(words[i])]
+                moves, both = own[:-1] * CLASSES + own[1:], known[:-1] & known[1:]
+                codes, times = np.unique(moves[both], return_counts=True)
+                rare = np.flatnonzero(~both)
+                # A held word needs no join, so the rare one beside it stands in its place.
+                a = [words[i + 1] if known[i] else words[i] for i in rare]
+                b = [words[i] if known[i + 1] else words[i + 1] for i in rare]
+                new = at[1:][known[1:]]
+                out.append((row, len(words) - 1, len(new), float(held_log[new].sum()), codes, times, a, b, moves[rare], known[:-1][rare], known[1:][rare]))
                 row += 1
-            columns = ["row", "n_tokens", "n_held", "held", "steps", "rare", "times"]
-            yield pd.DataFrame(out, columns=columns).assign(key=batch["key"].to_numpy())
+            columns = ["row", "n_tokens", "n_held", "held", "codes", "times", "a", "b", "move", "held_a", "held_b"]
+            yield pd.DataFrame(out, columns=columns).assign(key=batch["key"].to_numpy(), training=batch["training"].to_numpy())
 
     kind = rows.schema["key"].dataType.simpleString()
-    schema = f"row long, n_tokens long, n_held long, held double, steps double, rare array<binary>, times array<long>, key {kind}"
-    texts_ = stored(rows.select("key", "text").mapInPandas(read, schema))
-    rare = texts_.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", "w.rare", "w.times")
-    rare = rare.join(counts.withColumnRenamed("word", "rare"), "rare", "left")
+    schema = f"row long, n_tokens long, n_held long, held double, codes array<int>, times array<int>, a array<binary>, b array<binary>, move array<int>, held_a array<boolean>, held_b array<boolean>, key {kind}, training boolean"
+    texts_ = stored(rows.mapInPandas(read, schema))
+    rare = texts_.select("row", F.explode(F.arrays_zip("a", "b", "move", "held_a", "held_b")).alias("w")).select("row", "w.*")
+    rare = rare.join(classed.select(F.col("word").alias("a"), F.col("class").alias("class_a")), "a", "left")
+    rare = rare.join(classed.select(F.col("word").alias("b"), F.col("class").alias("class_b"), "n"), "b", "left")
+    from_, to = F.floor(F.col("move") / CLASSES), F.col("move") % CLASSES
+    from_ = F.when(F.col("held_a"), from_).otherwise(F.coalesce("class_a", from_))
+    to = F.when(F.col("held_b"), to).otherwise(F.coalesce("class_b", to))
     rare = rare.groupBy("row").agg(
-        F.sum(F.when(F.isnotnull("n"), F.col("times")).otherwise(0)).alias("n_rare"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"),
+        F.collect_list((from_ * CLASSES + to).cast("int")).alias("more"),
+        F.sum(F.when(~F.col("held_b") & F.isnotnull("n"), 1).otherwise(0)).alias("n_rare"),
+        F.sum(F.when(~F.col("held_b"), F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).otherwise(0.0)).alias("rare_logs"),
     )
+    found = stored(texts_.drop("a", "b", "move", "held_a", "held_b").join(rare, "row", "left").withColumn("more", F.coalesce("more", F.array().cast("array<int>"))))
+
+    # The share of a word in its class needs the class's tokens and how many different words they are.
+    between = count_moves(found.filter("training"))
+    size_of, words_in = np.zeros(CLASSES), np.zeros(CLASSES)
+    for c, n, words in classed.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        size_of[c], words_in[c] = n, words
+    moves = np.log10((between + SMOOTHING) / (between + SMOOTHING).sum(axis=1, keepdims=True))
+    steps = (moves - np.log10(size_of + SMOOTHING * (words_in + 1))[None, :]).ravel()
+
+    @F.pandas_udf("double")
+    def walked(codes: pd.Series, times: pd.Series, more: pd.Series) -> pd.Series:
+        return pd.Series([float(steps[c.astype(int)] @ t + steps[m.astype(int)].sum()) for c, t, m in zip(codes, times, more, strict=True)], dtype=float)
+
     logs = F.col("held") + F.coalesce("rare_logs", F.lit(0.0))
     every = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return texts_.join(rare, "row", "left").select(
+    return found.select(
         F.col("key").alias(key),
         "n_tokens",
         (F.col("n_held") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * every).alias("base_score"),
-        (logs + F.col("steps")).alias("score"),
+        (logs + walked("codes", "times", "more")).alias("score"),
     )
 
 
-def count_members(counts: DataFrame, units, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """How many different words each class has."""
+def count_moves(found: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in the texts of `found`."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums, own = np.zeros(n_classes, np.int64), Units(units.value)
+        sums = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            found = np.fromiter((own[bytes(w)] for w in batch["word"]), np.int64, len(batch))
-            sums += np.bincount(classes[found], minlength=n_classes)
-        yield pd.DataFrame({"class": np.arange(n_classes), "n": sums})
-
-    out = np.zeros(n_classes)
-    for c, n in counts.select("word").mapInPandas(counted, "class long, n long").groupBy("class").agg(F.sum("n")).collect():
-        out[c] = n
-    return out
+            for codes, times, more in zip(batch["codes"], batch["times"], batch["more"], strict=True):
+                sums[codes] += times
+                np.add.at(sums, more.astype(int), 1)
+        yield pd.DataFrame({"move": np.arange(len(sums)), "n": sums})
+
+    out = np.zeros(CLASSES * CLASSES)
+    for move, n in found.select("codes", "times", "more").mapInPandas(counted, "move int, n long").groupBy("move").agg(F.sum("n")).collect():
+        out[move] = n
+    return out.reshape(CLASSES, CLASSES)
