@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxarchive.llm import bpe, class_model, exact, language, licenses, near_texts, near_vectors, packing, toxicity, urls
+from wxarchive.llm import (
+    bpe,
+    class_model,
+    contamination,
+    exact,
+    hard_negatives,
+    language,
+    licenses,
+    near_texts,
+    near_vectors,
+    packing,
+    ranked_search,
+    toxicity,
+    urls,
+)
 
 #: Texts are joined by this token when packed.
 END_ID = 2
@@ -117,3 +131,29 @@ def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links to nearly equal ones of its label."""
     return near_vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, a part of the labels having been changed."""
+    key, scaled = F.col("vec_id"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    label = F.when(key % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").select("vec_id", label.alias("label"), scaled.alias("embedding"))
+    return hard_negatives.mine(vectors, key % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that score highest for each benchmark text."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages of the benchmark; a digest stands for their items."""
+    found = contamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
