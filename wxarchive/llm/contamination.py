@@ -37,17 +37,16 @@ def words(text: Column) -> Column:
 def build_index(docs: DataFrame, terms: DataFrame, key: str, text: str) -> DataFrame:
     """Postings `term`, `row`, `place` of the words in `terms` (word, term), over whole texts.
 
-    `row` numbers the rows of `docs`. The posting of the term `END` holds a row's number of words
-    and is the only one with its `key`.
+    `row` numbers the rows of `docs`. The posting of the term `END`, whose word is empty, holds a
+    row's number of words and is the only one with its `key`.
     """
-    end = docs.sparkSession.createDataFrame([("", END)], "word string, term long")
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         column(key).alias("key"),
         F.array_append(words(column(text)), F.lit("")).alias("words"),
     )
     each = texts.select("row", "key", F.posexplode("words").alias("place", "word"))
-    found = each.join(F.broadcast(end).union(terms), "word")
+    found = each.join(terms, "word")
     return stored(found.select("term", "row", "place", F.when(F.col("term") == END, F.col("key")).alias("key")).sortWithinPartitions("term"))
 
 
@@ -118,7 +117,8 @@ def find_leaks(
     """
     kept = stored(items.select(F.monotonically_increasing_id().alias("item"), column(item_key).cast("string").alias("name"), words(column(item_text)).alias("words")))
     terms = kept.select(F.explode("words").alias("word")).distinct()
-    terms = stored(terms.select("word", F.monotonically_increasing_id().alias("term")))
+    end = docs.sparkSession.range(1).select(F.lit("").alias("word"), F.lit(END).cast("long").alias("term"))
+    terms = stored(terms.select("word", F.monotonically_increasing_id().alias("term")).union(end))
     postings = build_index(docs, terms, key, text)
     known = passages(kept, terms, postings.groupBy("term").count(), length)
     places = occurrences(known, postings, length, slack).join(known.select("passage", "item", "size"), "passage")
