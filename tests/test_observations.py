@@ -76,29 +76,45 @@ def test_strict_load_with_bad_text_leaves_the_table_as_it_was(spark, scratch_dir
     assert loading.append_new_files(wh, rows, both) == 1
 
 
-def test_load_cut_short_before_its_ledger_is_repeated(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("stop", ["before the ledger", "after the ledger"])
+def test_load_cut_short_is_finished_or_repeated(spark, scratch_dir, monkeypatch, stop):
     from wxarchive import tables
     from wxarchive.plans import loading
     from wxarchive.sinks import tables as store
 
-    wh = store.Warehouse(spark, database="cut_short", root=f"{scratch_dir}/wh")
+    wh = store.Warehouse(spark, database=f"cut_short_{len(stop)}", root=f"{scratch_dir}/wh")
     rows = spark.createDataFrame(ROWS, RAW)
-    write = store.write_partition
 
-    def stop_at_ledger(wh, spec, *rest, **more):
-        if spec.name == "weather_files":
-            raise RuntimeError("made-up stop between the rows and their ledger")
-        write(wh, spec, *rest, **more)
+    def fail(*args, **more):
+        raise RuntimeError("made-up stop of a load")
 
-    monkeypatch.setattr(store, "write_partition", stop_at_ledger)
+    if stop == "before the ledger":
+        monkeypatch.setattr(store, "enter", fail)
+    else:
+        monkeypatch.setattr(store.Warehouse, "switch", fail)
     with pytest.raises(RuntimeError):
         loading.append_new_files(wh, rows, listing(spark, [("a.csv", HEADER, T0)]))
     monkeypatch.undo()
-    assert loading.append_new_files(wh, rows, listing(spark, [("a.csv", HEADER, T0), ("b.csv", HEADER, T0), ("c.csv", "ID", T0)])) == 2
+    three = listing(spark, [("a.csv", HEADER, T0), ("b.csv", HEADER, T0), ("c.csv", "ID", T0)])
+    assert loading.append_new_files(wh, rows, three) == (2 if stop == "before the ledger" else 1)
     assert wh.table(tables.WEATHER).count() == rows.where("file_path IN ('a.csv', 'b.csv')").count()
     assert [r["file_path"] for r in wh.table(tables.REJECTED_FILES).collect()] == ["c.csv"]
 
 
+def test_strict_load_checks_files_loaded_before(spark, scratch_dir):
+    from wxarchive import tables
+    from wxarchive.plans import loading
+    from wxarchive.sinks.tables import Warehouse
+
+    wh = Warehouse(spark, database="strict_after_lenient", root=f"{scratch_dir}/wh")
+    rows, both = spark.createDataFrame(ROWS, RAW), listing(spark, [("a.csv", HEADER, T0), ("b.csv", HEADER, T0)])
+    assert loading.append_new_files(wh, rows, both) == 2
+    before = wh.table(tables.WEATHER).count()
+    with pytest.raises(observations.UnparsableObservations):
+        loading.append_new_files(wh, rows, both, strict=True)
+    assert wh.table(tables.WEATHER).count() == before
+
+
 def test_failed_refresh_keeps_the_old_rows(spark, scratch_dir):
     from wxarchive import tables
     from wxarchive.sinks.tables import Warehouse, refresh_table
@@ -108,9 +124,6 @@ def test_failed_refresh_keeps_the_old_rows(spark, scratch_dir):
     with pytest.raises(Exception, match="NOT NULL"):
         refresh_table(wh, tables.COUNTRIES, spark.createDataFrame([("CA", "Canada"), (None, "?")], "country_code string, country string"))
     assert [tuple(r) for r in wh.table(tables.COUNTRIES).collect()] == [("US", "United States")]
-    spark.sql("DROP DATABASE failed_refresh CASCADE")  # as in a session with an empty catalog
-    wh.ensure(tables.COUNTRIES)
-    assert [tuple(r) for r in wh.table(tables.COUNTRIES).collect()] == [("US", "United States")]
 
 
 def write_csv(folder, rel, header, lines, mtime=None):

@@ -9,13 +9,14 @@ storage.
 from __future__ import annotations
 
 import hashlib
-import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxarchive import tables
 from wxarchive.plans.inputs import ArchiveInputs
+from wxarchive.sinks import compaction
 from wxarchive.sinks import docs as docs_sink
 from wxarchive.sinks import tables as store
 from wxarchive.sinks.current import merge_observations
@@ -83,7 +84,10 @@ def ingest_observations(spark: SparkSession, folder: str, wh: store.Warehouse |
 
 
 def ingest_observations_strict(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
-    """As ``ingest_observations``, but any bad date or value fails the load and leaves the table as it was."""
+    """As ``ingest_observations``, but any bad date or value fails the load and leaves the table as it was.
+
+    The rows of all loadable files are checked, also of those loaded before.
+    """
     return _ingest(_wh(spark, wh, folder), folder, strict=True)
 
 
@@ -94,26 +98,29 @@ def _ingest(wh: store.Warehouse, folder: str, strict: bool) -> DataFrame:
 
 
 def append_new_files(wh: store.Warehouse, rows: DataFrame, files: DataFrame, strict: bool = False) -> int:
-    """Append the loadable files not yet in the ledger; return how many files were taken.
+    """Append the loadable files not in the ledger yet; return how many files were taken.
 
-    Rows that an earlier run left without a ledger entry are hidden first, so a run
-    that was cut short can simply be started again, with or without more files.
+    Several loads may run at the same time: one that finds its files taken in the meantime starts
+    again with the rest. A run that was cut short can simply be repeated. ``strict`` first checks the
+    rows of all loadable files and raises on a bad date or value.
     """
-    store.settle_loads(wh)
-    checked = observations.with_header_check(files).join(store.loaded_file_paths(wh), "file_path", "left_anti")
-    new = checked.where("loadable").select("file_path", "header", "file_modification_time")
-    count = new.count()
-    load_id = f"append-{uuid4().hex}"
-    if count:
-        weather = observations.parse_observations(rows, new, strict=strict)
-        try:
-            store.write_load(wh, weather, load_id, files=new)
-        except Exception as err:
-            if strict and (found := re.search(r"unparsable (date|data_value): '[^']*'", str(err))):
-                raise observations.UnparsableObservations(found[0]) from err
-            raise
-    store.log_rejected(wh, checked, load_id)
-    return count
+    if strict and (bad := observations.first_bad_text(rows, files)) is not None:
+        raise observations.UnparsableObservations(bad)
+    wh.ensure(tables.REJECTED_FILES, partition_by=(store.LOAD_ID,))
+    while True:
+        load_id = store.next_load(wh)
+        store.settle_loads(wh)
+        new = observations.with_header_check(files).join(store.loaded_file_paths(wh), "file_path", "left_anti")
+        loadable, rejected = new.agg(F.count_if("loadable"), F.count_if(~F.col("loadable"))).first()
+        if not loadable + rejected:
+            return 0
+        refused = f"rejected-{uuid4().hex}"
+        if rejected:
+            store.log_rejected(wh, new, refused)
+        if store.write_load(wh, observations.parse_observations(rows, new), load_id, files=new, claim=True):
+            return loadable
+        if rejected:
+            wh.drop_loads(tables.REJECTED_FILES.name, {refused})
 
 
 def upsert_observations(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
@@ -132,6 +139,22 @@ def ingest_files(spark: SparkSession, landing: str, wh: store.Warehouse) -> int:
     return append_new_files(wh, rows, files)
 
 
+def compact_weather_table(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
+    """Load the landed files month by month, compact the weather table, and report its files per year.
+
+    Without a warehouse, the table lives in a database of its own beside the folder's others.
+    """
+    usual = default_warehouse(spark, folder)
+    wh = wh or store.Warehouse(spark, database=f"{usual.database}_monthly")
+    i = ArchiveInputs(spark, folder)
+    month = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("landed_at").cast("timestamp_ntz")), "yyyy-MM")
+    files = i.raw("landed_files").withColumn("month", month)
+    for found in files.select("month").distinct().orderBy("month").collect():
+        append_new_files(wh, i.raw("observation_rows"), files.where(F.col("month") == found["month"]).drop("month"))
+    compaction.compact(wh)
+    return compaction.files_by_year(wh)
+
+
 def write_clustered_weather(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
     """Write the weather rows partitioned by year and sorted by station and date; return them read back."""
     wh = _wh(spark, wh, folder)

@@ -1,16 +1,14 @@
 """Publishing tables: dimension refreshes, fact appends and the clustered fact layout.
 
-Tables live in a database of the session catalog, as external Parquet tables under
-``root``, which defaults to ``<spark.sql.warehouse.dir>/<database>.db``.
-
-* Contents are replaced by writing a new folder and then pointing the table (or one of
-  its partitions) to it. A write that fails leaves the old rows in place, and comments
-  and tags stay. The log ``table_versions`` names the current folders, so that a session
-  with an empty catalog can register the tables again. Readers go through the catalog.
-* The fact table is partitioned by a ``load_id``. Each load writes exactly one, so a
-  replayed load replaces its own rows instead of adding them a second time. A ledger
-  records which files each load took; loads that aren't in it were cut short and are
-  hidden before the next one chooses its files.
+Tables live in a database of the session catalog, as external Parquet tables. Every write goes to a
+new folder under ``root``, which defaults to ``<spark.sql.warehouse.dir>/<database>.db``; only then
+is the table, or a partition of it, pointed there. So a write that fails leaves the old rows in
+place, comments and tags stay, and jobs that run at the same time never share a folder. The catalog
+alone knows which folders are current: tables last as long as it does.
+
+The fact table is partitioned by load. A ledger with the same partitions lists the files that each
+load took. Adding a load's partition to the ledger is what makes it count: the catalog lets only one
+job add a partition, so of two loads that chose their files at the same time one has to choose again.
 """
 
 from __future__ import annotations
@@ -18,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,18 +25,16 @@ from wxarchive.functions.parsing import not_null
 
 LOAD_ID = "load_id"
 
-VERSIONS = tables.TableSpec(
-    name="table_versions",
-    ddl="table_name STRING, part STRING, folder STRING, switched_at TIMESTAMP",
-    comment="The folders that tables, or single partitions of them, were pointed to, and when.",
-)
-
 
 def sql_string(text: str) -> str:
     """A Spark SQL string literal for arbitrary text: backslashes and quotes escaped."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def load_partition(load_id: str) -> str:
+    return f"PARTITION ({LOAD_ID} = {sql_string(load_id)})"
+
+
 @dataclass
 class Warehouse:
     """Where the published tables live: a catalog database and a storage root."""
@@ -59,10 +56,7 @@ class Warehouse:
 
     def new_folder(self, table: str) -> str:
         """An unused folder for the next contents of a table."""
-        return f"{self.root}/{table}.versions/{uuid4().hex}"
-
-    def ensure_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        return f"{self.location(table)}/{uuid4().hex}"
 
     def ensure(
         self,
@@ -70,67 +64,55 @@ class Warehouse:
         partition_by: tuple[str, ...] = (),
         partition_types: dict[str, str] | None = None,
     ) -> str:
-        """Create the table if it is missing, with its declared schema and comment.
-
-        Data written earlier, under another catalog, is registered with it.
-        """
-        self.ensure_database()
+        """Create the table if it is missing, with its declared schema and comment."""
+        name, types = self.name(spec.name), partition_types or {}
         if self.spark.catalog.tableExists(f"{self.database}.{spec.name}"):
-            return self.name(spec.name)
-        parts = ""
-        ddl = spec.ddl
-        if partition_by:
-            types = partition_types or {}
-            ddl = ddl + ", " + ", ".join(f"{p} {types.get(p, 'STRING')}" for p in partition_by)
-            parts = f" PARTITIONED BY ({', '.join(partition_by)})"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({ddl}) USING parquet{parts} "
-            f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(self.location(spec.name))}"
-        )
-        if partition_by:
-            self.recover_partitions(spec.name)
-        if spec is not VERSIONS:
-            log = self.spark.table(self.ensure(VERSIONS)).where(F.col("table_name") == spec.name)
-            for part, folder in log.groupBy("part").agg(F.max_by("folder", "switched_at")).collect():
-                self._point(spec.name, part, folder)
-        return self.name(spec.name)
-
-    def recover_partitions(self, table: str) -> None:
-        """Register the partition folders that the catalog doesn't know."""
+            return name
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        columns = ", ".join([spec.ddl, *(f"{p} {types.get(p, 'STRING')}" for p in partition_by)])
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         try:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-        except Exception as err:  # nothing has been written yet
-            if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{parts} "
+                f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(self.new_folder(spec.name))}"
+            )
+        except AnalysisException:  # another job created it at the same moment
+            if not self.spark.catalog.tableExists(f"{self.database}.{spec.name}"):
                 raise
+        return name
 
-    def partitions(self, table: str) -> set[str]:
-        """The values of a table's only partition column that the catalog knows."""
+    def loads(self, table: str) -> set[str]:
+        """The loads of a table that the catalog knows."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return {r[0].split("=", 1)[1] for r in rows}
 
-    def add_partition(self, table: str, load_id: str) -> None:
-        """Register the written folder of one load in the catalog."""
-        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({LOAD_ID} = {sql_string(load_id)})")
+    def add_load(self, table: str, load_id: str, folder: str) -> bool:
+        """Register a load's folder; False, and nothing done, if the load exists."""
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {load_partition(load_id)} LOCATION {sql_string(folder)}")
+        except AnalysisException:
+            if load_id not in self.loads(table):
+                raise
+            return False
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        return True
 
-    def drop_partition(self, table: str, load_id: str) -> None:
-        """Hide one load from readers; its files stay."""
-        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({LOAD_ID} = {sql_string(load_id)})")
+    def drop_loads(self, table: str, load_ids: set[str]) -> None:
+        """Hide loads from readers, all at once; their files stay."""
+        if load_ids:
+            parts = ", ".join(map(load_partition, sorted(load_ids)))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {parts}")
+            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def switch(self, table: str, folders: dict[str | None, str]) -> None:
         """Point a table (key None) or partitions of it (keys such as ``year = 2001``) to written folders."""
-        log = self.spark.createDataFrame([(table, *x) for x in folders.items()], "table_name string, part string, folder string")
-        log.withColumn("switched_at", F.current_timestamp()).coalesce(1).write.insertInto(self.ensure(VERSIONS))
         for part, folder in folders.items():
-            self._point(table, part, folder)
+            where = "" if part is None else f" PARTITION ({part})"
+            if part is not None:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS{where} LOCATION {sql_string(folder)}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)}{where} SET LOCATION {sql_string(folder)}")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
-    def _point(self, table: str, part: str | None, folder: str) -> None:
-        where = ""
-        if part is not None:
-            where = f" PARTITION ({part})"
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS{where} LOCATION {sql_string(folder)}")
-        self.spark.sql(f"ALTER TABLE {self.name(table)}{where} SET LOCATION {sql_string(folder)}")
-
     def table(self, spec: tables.TableSpec) -> DataFrame:
         """The published columns of a table (partition and helper columns left out)."""
         self.spark.sql(f"REFRESH TABLE {self.name(spec.name)}")
@@ -166,10 +148,13 @@ def refresh_table(wh: Warehouse, spec: tables.TableSpec, df: DataFrame) -> DataF
 
 
 def ledger_spec(spec: tables.TableSpec) -> tables.TableSpec:
-    """The file ledger of a fact-shaped table."""
+    """The file ledger of a fact-shaped table.
+
+    ``folder`` is where the load's rows are, ``replaces`` the loads that were merged into it.
+    """
     return tables.TableSpec(
         name=f"{spec.name}_files",
-        ddl="file_path STRING, row_count BIGINT",
+        ddl="file_path STRING, row_count BIGINT, folder STRING, replaces ARRAY<STRING>",
         comment=f"Ledger of observation files taken by each load of {spec.name}.",
         key=("file_path",),
     )
@@ -180,20 +165,23 @@ def ensure_weather(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> No
     wh.ensure(ledger_spec(spec), partition_by=(LOAD_ID,))
 
 
-def write_partition(wh: Warehouse, spec: tables.TableSpec, df: DataFrame, load_id: str, sort_by: tuple[str, ...] = ()) -> None:
+def write_partition(wh: Warehouse, spec: tables.TableSpec, df: DataFrame, load_id: str) -> None:
     """Write rows as partition ``load_id`` of a table, replacing that partition if it exists."""
     wh.ensure(spec, partition_by=(LOAD_ID,))
-    rows = conform(df, spec).withColumn(LOAD_ID, F.lit(load_id))
-    if sort_by:
-        rows = rows.sortWithinPartitions(*sort_by)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_ID)
-        .parquet(wh.location(spec.name))
-    )
-    wh.add_partition(spec.name, load_id)
-    wh.spark.sql(f"REFRESH TABLE {wh.name(spec.name)}")
+    folder = wh.new_folder(spec.name)
+    conform(df, spec).write.parquet(folder)
+    wh.switch(spec.name, {f"{LOAD_ID} = {sql_string(load_id)}": folder})
+
+
+def next_load(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> str:
+    """The id after those of all numbered loads.
+
+    Ask for it before reading what has been loaded: if another job finishes a load in between, it
+    takes this id, and ``write_load`` with ``claim`` won't succeed.
+    """
+    ensure_weather(wh, spec)
+    numbers = [int(x[5:]) for x in wh.loads(ledger_spec(spec).name) if x.startswith("load-")]
+    return f"load-{max(numbers, default=0) + 1:09d}"
 
 
 def write_load(
@@ -202,41 +190,59 @@ def write_load(
     load_id: str,
     spec: tables.TableSpec = tables.WEATHER,
     files: DataFrame | None = None,
-) -> None:
-    """Write one load of weather rows, then its ledger, as partition ``load_id``.
+    claim: bool = False,
+) -> bool:
+    """Write one load of weather rows and enter it in the ledger.
 
     Rows are sorted by station and date inside each file so Parquet statistics skip
-    row groups for station and date filters. Writing the same ``load_id`` again
-    replaces it: the write is idempotent per load. ``files`` (``file_path``) lists what
-    the load takes, so that files without rows count as taken, too.
+    row groups for station and date filters. ``files`` (``file_path``) lists what the load takes,
+    so that files without rows count as taken, too. Writing the same ``load_id`` again replaces it;
+    with ``claim`` it does nothing, and the result is False.
     """
     ensure_weather(wh, spec)
-    write_partition(wh, spec, weather_rows, load_id, sort_by=("station_id", "date"))
-    ledger = (
-        wh.spark.table(wh.name(spec.name))
-        .where(F.col(LOAD_ID) == load_id)
-        .groupBy(F.col("source_file_path").alias("file_path"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    folder = wh.new_folder(spec.name)
+    conform(weather_rows, spec).sortWithinPartitions("station_id", "date").write.parquet(folder)
+    written = wh.spark.read.schema(spec.schema).parquet(folder)
+    ledger = written.groupBy(F.col("source_file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("row_count"))
     if files is not None:
         ledger = files.select("file_path").join(ledger, "file_path", "left").fillna(0, "row_count")
-    write_partition(wh, ledger_spec(spec), ledger, load_id)
+    return enter(wh, spec, ledger, load_id, folder, claim=claim)
+
+
+def enter(
+    wh: Warehouse, spec: tables.TableSpec, files: DataFrame, load_id: str, folder: str, replaces: tuple[str, ...] = (), claim: bool = False
+) -> bool:
+    """Make a written load count: its ledger first, then its rows. False if ``claim`` comes too late."""
+    ledger = ledger_spec(spec)
+    merged = F.array(*map(F.lit, replaces)).cast("array<string>")
+    rows = files.select("file_path", "row_count", F.lit(folder).alias("folder"), merged.alias("replaces"))
+    listed = wh.new_folder(ledger.name)
+    conform(rows, ledger).coalesce(1).write.parquet(listed)
+    if not wh.add_load(ledger.name, load_id, listed):
+        if claim:
+            return False
+        wh.switch(ledger.name, {f"{LOAD_ID} = {sql_string(load_id)}": listed})
+    wh.switch(spec.name, {f"{LOAD_ID} = {sql_string(load_id)}": folder})
+    return True
 
 
 def settle_loads(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> None:
-    """Let the fact table show exactly the loads in its ledger.
+    """Finish what jobs that were cut short had entered in the ledger, but not in the fact table.
 
-    A run cut short between the two writes leaves rows without a ledger entry. They are
-    hidden here, and their files count as new again.
+    Loads that aren't in the ledger yet may still be running, and are left alone.
     """
     ensure_weather(wh, spec)
     ledger = ledger_spec(spec).name
-    wh.recover_partitions(ledger)
-    finished, shown = wh.partitions(ledger), wh.partitions(spec.name)
-    for load_id in shown - finished:
-        wh.drop_partition(spec.name, load_id)
-    for load_id in finished - shown:
-        wh.add_partition(spec.name, load_id)
+    listed, shown = wh.loads(ledger), wh.loads(spec.name)
+    if len(listed) < 2 and listed == shown:
+        return
+    entries = wh.spark.table(wh.name(ledger)).groupBy(LOAD_ID).agg(F.first("folder"), F.first("replaces")).collect()
+    for load_id, folder, _ in entries:
+        if load_id in listed - shown:
+            wh.switch(spec.name, {f"{LOAD_ID} = {sql_string(load_id)}": folder})
+    replaced = {old for _, _, merged in entries for old in merged} & listed
+    wh.drop_loads(spec.name, replaced)
+    wh.drop_loads(ledger, replaced)
 
 
 def loaded_file_paths(wh: Warehouse, spec: tables.TableSpec = tables.WEATHER) -> DataFrame:

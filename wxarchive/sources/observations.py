@@ -92,6 +92,20 @@ def parse_observations(
     )
 
 
+def first_bad_text(rows: DataFrame, files: DataFrame) -> str | None:
+    """What a strict load would fail on: a date or value of a loadable file that doesn't parse, if any."""
+    loadable = with_header_check(files).where("loadable").select("file_path")
+    date, value = F.col("date"), F.col("data_value")
+    bad_date = date.isNotNull() & parsing.lenient_compact_date(date).isNull()
+    bad_value = value.isNotNull() & parsing.lenient_long(value).isNull()
+    found = rows.where(bad_date | bad_value).join(loadable, "file_path", "left_semi").select(
+        F.when(bad_date, F.concat(F.lit("unparsable date: '"), date, F.lit("'"))).otherwise(
+            F.concat(F.lit("unparsable data_value: '"), value, F.lit("'"))
+        )
+    ).first()
+    return found[0] if found else None
+
+
 class UnparsableObservations(ValueError):
     """A strict load found a date or value it cannot parse; nothing was written."""
 
@@ -103,13 +117,13 @@ class UnparsableObservations(ValueError):
 
 def observation_lines(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Text lines of observation files with their file path, modification time and split start.
 
-    ``path`` may be a folder or a glob such as ``root/csv/by_year/*/*.csv``. As a
+    ``path`` may be a folder, a glob such as ``root/csv/by_year/*/*.csv``, or a list of them. As a
     stream, only files not yet recorded in the checkpoint are read, whatever their
     modification time.
     """
@@ -170,6 +184,6 @@ def bind_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, listing
 
 
-def read_observation_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_observation_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """Raw rows and file listing of the CSV files under ``path`` (batch)."""
     return bind_lines(observation_lines(spark, path))
