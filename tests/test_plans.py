@@ -37,8 +37,14 @@ def test_grain_violations_expands_only_repeated_keys(spark, medium):
         reports.grain_violations(spark, medium).explain()
     lines = out.getvalue().splitlines()
     expand = [i for i, line in enumerate(lines) if "Expand" in line]
-    join = [i for i, line in enumerate(lines) if "Join" in line and "Broadcast" not in line]
-    assert expand and join and max(expand) < min(join)
+    totals = [i for i, line in enumerate(lines) if "Window" in line]
+    assert expand and totals and max(expand) < min(totals)
+
+
+def test_audits_scan_observations_once(spark, medium):
+    for fn in (reports.grain_violations, reports.keep_complete_stations):
+        plan = plan_of(fn(spark, medium))
+        assert sum("observation_rows" in line and "ReadSchema" in line for line in plan.splitlines()) == 1
 
 
 def test_temperature_anomalies_scan_observations_once(spark, small):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions.calendar import days_in_month, days_in_year, month_days_column, year_range_filter
 from wxarchive.functions.numbers import exact_sum
+from wxarchive.operators.sizing import broadcast_if_bounded
 
 # element -> (output column, divisor to metric units)
 DAILY_ELEMENTS = {
@@ -264,3 +265,40 @@ def snow_depth_anomalies(valid: DataFrame, month: int = 1, min_pct: float = 80,
         "normal_depth_mm",
         (F.col("mean_depth_mm") - F.col("normal_depth_mm")).alias("anomaly_mm"),
     )
+
+
+def wet_day_frequency(daily: DataFrame, wet_mm: float = 1.0) -> DataFrame:
+    """Share of observed days with at least ``wet_mm`` of precipitation per station and calendar month.
+
+    ``coverage`` is the share of observed days among all days of that month from the station's first
+    to its last year with precipitation data.
+    """
+    rain = daily.where(F.col("prcp_mm").isNotNull() & F.col("station_id").isNotNull())
+    months = rain.groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month"))
+    months = months.agg(F.count_if(F.col("prcp_mm") >= wet_mm).alias("wet"), F.count(F.lit(1)).alias("days"))
+    station = Window.partitionBy("station_id")
+    months = months.withColumn("first", F.min("year").over(station)).withColumn("last", F.max("year").over(station))
+    found = months.groupBy("station_id", "month", "first", "last").agg(F.sum("wet").alias("wet_days"), F.sum("days").alias("days_observed"))
+    years = F.sequence("first", "last")
+    expected = F.aggregate(years, F.lit(0).cast("bigint"), lambda n, y: n + days_in_month(y, F.col("month")))
+    found = found.withColumn("expected_days", expected)
+    return found.select(
+        "station_id", "month", "wet_days", "days_observed", "expected_days",
+        (F.col("wet_days") / F.col("days_observed")).alias("wet_share"), (F.col("days_observed") / F.col("expected_days")).alias("coverage"),
+    )
+
+
+def first_last_freeze_by_state(daily: DataFrame, us_stations: DataFrame, min_pct: float = 80) -> DataFrame:
+    """Median last spring and first autumn frost per state and decade, as days of the year.
+
+    ``us_stations`` (``station_id, state_code``) are the stations that count. Each of their years
+    with enough observed days weighs the same; years without such a frost are left out of its median.
+    """
+    observed = daily.where(F.col("tmin_c").isNotNull()).groupBy("station_id", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("days"))
+    years = frost_dates(daily).join(observed, ["station_id", "year"])
+    years = years.where(F.col("days") * 100 >= F.lit(min_pct) * days_in_year(F.col("year"))).join(broadcast_if_bounded(us_stations), "station_id")
+    spring, autumn = F.dayofyear("last_spring_frost"), F.dayofyear("first_autumn_frost")
+    return years.groupBy("state_code", (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(
+        F.median(spring).alias("median_last_spring_day"), F.median(autumn).alias("median_first_autumn_day"),
+        F.count(F.lit(1)).alias("station_years"), F.count(spring).alias("spring_frosts"), F.count(autumn).alias("autumn_frosts"),
+    )

@@ -46,24 +46,14 @@ def grain_violations(weather: DataFrame) -> DataFrame:
     """(station_id, date, element) combinations on more than one row, NULL equal to NULL.
 
     Rows are first reduced to one per key, value and file (repeats inside a file and
-    whole-file copies collapse there). Plain sums then find the repeated keys, and
-    only their rows get the two distinct counts: most keys occur once, so the row
-    expansion that distinct counts need never touches the full table.
+    whole-file copies collapse there) and shuffled by key. Their totals over each key then
+    tell which keys are repeated; only these get the two distinct counts, whose row
+    expansion would be costly for all. The observations are read once.
     """
     key = ["station_id", "date", "element"]
-    per_value_file = weather.groupBy(*key, "data_value", "source_file_path").agg(F.count(F.lit(1)).alias("n"))
-    repeated = (
-        per_value_file.groupBy(*key)
-        .agg(F.sum("n").alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .select(*[F.col(k).alias(f"_r_{k}") for k in key], "row_count")
-    )
-    cond = None
-    for k in key:
-        same = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = same if cond is None else cond & same
-    rows = per_value_file.join(repeated, cond, "inner")
-    return rows.groupBy(*key, "row_count").agg(
+    reduced = weather.groupBy(*key, "data_value", "source_file_path").agg(F.count(F.lit(1)).alias("n"))
+    repeated = reduced.withColumn("row_count", F.sum("n").over(Window.partitionBy(*key))).where(F.col("row_count") > 1)
+    return repeated.groupBy(*key, "row_count").agg(
         F.count_distinct("data_value").alias("value_count"),
         F.count_distinct("source_file_path").alias("file_count"),
     ).select(*key, "row_count", "value_count", "file_count")
@@ -123,16 +113,6 @@ def station_coverage(
     )
 
 
-def qualifying_stations(slice_rows: DataFrame, expected_days: int, min_pct: float) -> DataFrame:
-    """Stations whose distinct dates in a slice reach ``min_pct`` percent of the expected days."""
-    return (
-        slice_rows.groupBy("station_id")
-        .agg(F.count_distinct("date").alias("_days"))
-        .where(F.col("_days") * 100 >= F.lit(min_pct) * expected_days)
-        .select("station_id")
-    )
-
-
 def keep_complete_stations(
     valid: DataFrame,
     element: str,
@@ -141,9 +121,14 @@ def keep_complete_stations(
     expected_days: int,
     min_pct: float = 80,
 ) -> DataFrame:
-    """Valid slice rows of stations that observed at least ``min_pct`` percent of the slice's days."""
-    rows = slice_observations(valid, element=element, years=years, months=(month,))
-    return rows.join(qualifying_stations(rows, expected_days, min_pct), "station_id", "left_semi")
+    """Valid slice rows of stations that observed at least ``min_pct`` percent of the slice's days.
+
+    Each station's distinct dates are counted beside its rows, so the observations are read once.
+    """
+    rows = slice_observations(valid, element=element, years=years, months=(month,)).where(F.col("station_id").isNotNull())
+    station = Window.partitionBy("station_id")
+    counted = rows.withColumn("_day", F.dense_rank().over(station.orderBy("date"))).withColumn("_days", F.max("_day").over(station))
+    return counted.where(F.col("_days") * 100 >= F.lit(min_pct) * expected_days).drop("_day", "_days")
 
 
 def date_gaps(valid: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wxarchive import codes, tables
 from wxarchive.functions.calendar import month_days_over_years
 from wxarchive.functions.units import feet_to_metres
-from wxarchive.operators import analytics, climate, distribution, enrich, quality, slices
+from wxarchive.operators import analytics, climate, distribution, enrich, history, places, quality, records, slices
 from wxarchive.plans.inputs import ArchiveInputs
 
 CLIMATE_PERIOD = (1991, 2020)
@@ -371,6 +371,59 @@ def tmax_below_tmin(spark: SparkSession, folder: str, weather_table: str | None
     return quality.tmax_below_tmin(_in(spark, folder, weather_table).daily)
 
 
+def wet_day_frequency(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Share of days with at least 1 mm of precipitation per station and calendar month."""
+    return climate.wet_day_frequency(_in(spark, folder, weather_table).daily, wet_mm=1.0)
+
+
+def first_last_freeze_by_state(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Median last spring and first autumn frost per U.S. state and decade."""
+    i = _in(spark, folder, weather_table)
+    return climate.first_last_freeze_by_state(i.daily, slices.us_states_only(i.stations).select("station_id", "state_code"), MIN_PCT)
+
+
+# Long records and places -----------------------------------------------------------------
+
+
+def observation_history(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Every value and quality flag held for a station, date and element, and from when to when."""
+    i = _in(spark, folder, weather_table)
+    return history.observation_history(i.weather(), i.raw("landed_files"))
+
+
+def temperature_records(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Days on which a station broke its own record high or low for that calendar day."""
+    return records.temperature_records(_in(spark, folder, weather_table).daily, min_years=30)
+
+
+def rain_return_levels(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Daily precipitation to expect once in 10, 50 and 100 years per station with 20 covered years."""
+    return records.rain_return_levels(_in(spark, folder, weather_table).daily, (10, 50, 100), min_years=20, min_pct=MIN_PCT)
+
+
+def robust_temperature_trend(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Median slope of yearly mean highs per station, with a rank test of the trend."""
+    return records.robust_temperature_trend(_in(spark, folder, weather_table).daily, min_years=10, min_pct=MIN_PCT)
+
+
+def global_temperature_anomaly(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Worldwide monthly anomaly of daily highs against 1991-2020, weighted by area."""
+    i = _in(spark, folder, weather_table)
+    return places.global_temperature_anomaly(i.daily, i.stations, CLIMATE_PERIOD, MIN_PCT)
+
+
+def complete_daily_highs(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Daily highs of 1991-2020 without gaps, missing days estimated from the nearest station that reported."""
+    i = _in(spark, folder, weather_table)
+    return places.complete_daily_highs(i.daily, i.stations, CLIMATE_PERIOD, MIN_PCT)
+
+
+def station_breakpoints(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """Years in which a station's highs jump against its five nearest neighbours."""
+    i = _in(spark, folder, weather_table)
+    return places.station_breakpoints(i.daily, i.stations, min_pct=MIN_PCT)
+
+
 # Distributions -------------------------------------------------------------------------
 
 

@@ -32,15 +32,10 @@ from wxarchive import tables
 from wxarchive.operators.slices import valid_observations
 from wxarchive.sinks import tables as store
 from wxarchive.sinks.current import merge_observations
+from wxarchive.sinks.scratch import checkpoint_root
 from wxarchive.sources import observations
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder in ``spark.checkpoint.dir``; where unset, one inside the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
-
-
 def weather_rows_of_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(weather rows, file listing with header check) of one micro-batch of lines."""
     return parsed(*observations.bind_lines(lines))
