@@ -168,7 +168,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 out.append((xxhash.xxh3_128_digest(runs.tobytes()), sketches(runs)) if len(runs) else (None, None))
             yield pd.DataFrame(out, columns=["digest", "buckets"])
 
-    rows = texts(docs, key, text).withColumn("row", F.monotonically_increasing_id())
+    # Stored, because a second read of `docs` might number its rows otherwise.
+    rows = stored(texts(docs, key, text).withColumn("row", F.monotonically_increasing_id()))
     base = stored(rows.select("row", "key", sketched("text").alias("s")).select("row", "key", "s.*"))
     same = stored(base.filter("digest is not null").groupBy("digest").agg(F.min("row").alias("node")))
     base = stored(base.join(same, "digest", "left").select("row", "key", F.coalesce("node", "row").alias("node"), F.when(F.col("row") == F.col("node"), F.col("buckets")).alias("buckets")))
