@@ -9,22 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.llm import exact, language, near_texts, packing, queries, toxicity
-from wxarchive.llm.shared import column, stored, unused_name
+from wxarchive.llm.shared import stored, unused_name
 
 TOXIC = 0.5
 #: A document's language counts as unknown if none is at least this likely.
 LEAST_CONFIDENCE = 0.5
 
 
-def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """`docs` without the rows whose monotonically_increasing_id is in the only column of `rows`."""
-    row = unused_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    return numbered.join(rows.toDF(row), row, "left_anti").select(*map(column, docs.columns))
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number for each row, and that column's name.
+
+    It is stored, so that all steps of a stage see the same numbers, however Spark splits the table.
+    """
+    number = unused_name(docs, "number")
+    return stored(docs.withColumn(number, F.monotonically_increasing_id())), number
+
+
+def without(rows: DataFrame, number: str, rejected: DataFrame) -> DataFrame:
+    """`rows` without those whose number is in the only column of `rejected`, and without the numbers."""
+    return rows.join(rejected.toDF(number), number, "left_anti").drop(number)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't toxic, judged by a model of the folder's labelled documents."""
+    """Documents that aren't toxic, judged by a model of the folder's labelled documents.
+
+    Null and empty texts stay; repeated rows are judged alike.
+    """
     labels = queries.table(spark, sf_dir, "labels")
     labels = labels.filter(~queries.in_fold(F.col("doc_id"), 5, 0))
     model = toxicity.fit(queries.table(spark, sf_dir, "documents"), labels)
@@ -32,25 +42,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    found = language.identify(
-        docs, F.monotonically_increasing_id(), F.col("text"), F.col("lang"), F.col("source"), F.lit(None)
-    )
-    return without(docs, found.filter((F.col("confidence") < LEAST_CONFIDENCE) & F.isnotnull("language")).select("key"))
+    """Documents whose language can be told, and those without any text to tell it from."""
+    rows, number = numbered(docs)
+    found = language.identify(rows, F.col(number), F.col("text"), F.col("lang"), F.col("source"), F.lit(None))
+    rejected = found.filter((F.col("confidence") < LEAST_CONFIDENCE) & F.isnotnull("language"))
+    return without(rows, number, rejected.select("key"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One of the documents that differ in white space alone."""
-    return without(docs, exact.deduplicate(docs).filter("not kept").select("row"))
+    """One of the documents that differ in white space alone: the longest, then the first row.
+
+    Null and empty texts are equal, so one of them stays.
+    """
+    rows, number = numbered(docs)
+    return without(rows, number, exact.deduplicate(rows, key=number).filter("not kept").select(number))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies."""
-    return without(docs, near_texts.near_duplicates(docs).filter("not kept").select("row"))
+    """One document of each class of near copies, the first row. Texts without words are copies of none."""
+    rows, number = numbered(docs)
+    return without(rows, number, near_texts.near_duplicates(rows, key=number).filter("not kept").select(number))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of equal length, with their token ids."""
+    """The pieces of all documents in sequences of equal length, with their token ids; null counts as empty."""
     return packing.pack(docs, queries.vocabulary_file("word_bpe_49k.json"), queries.END_ID)
 
 
