@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive import tables
+from wxarchive.operators import recheck
+from wxarchive.operators.analytics import current_state
 from wxarchive.plans.inputs import ArchiveInputs
 from wxarchive.sinks import compaction
 from wxarchive.sinks import docs as docs_sink
 from wxarchive.sinks import tables as store
 from wxarchive.sinks.current import merge_observations
+from wxarchive.sinks.scratch import kept
 from wxarchive.sources import fixed_width, observations
 
 DEFAULT_TAGS = {"managed_by": "weather-archive", "area": "sources", "dir_name": "weather_daily"}
@@ -128,6 +131,26 @@ def upsert_observations(spark: SparkSession, folder: str, wh: store.Warehouse |
     return merge_observations(_wh(spark, wh, folder), ArchiveInputs(spark, folder).weather())
 
 
+TEMPERATURES_CLEAN = tables.TableSpec(
+    name="temperatures_clean",
+    ddl=tables.WEATHER.ddl,
+    comment="Current daily highs and lows that passed the archive's checks and the repeated ones.",
+)
+TEMPERATURES_SUSPECT = tables.TableSpec(
+    name="temperatures_suspect",
+    ddl="station_id STRING, date DATE, element STRING, data_value BIGINT, new_flag STRING",
+    comment="Daily highs and lows kept out of temperatures_clean, with the letter of the check that found them.",
+)
+
+
+def recheck_temperatures(spark: SparkSession, folder: str, wh: store.Warehouse | None = None) -> DataFrame:
+    """Check the current highs and lows again; replace the clean table and the suspect one, and return the latter."""
+    wh = _wh(spark, wh, folder)
+    checked = kept(recheck.recheck_temperatures(current_state(ArchiveInputs(spark, folder).weather())))
+    store.refresh_table(wh, TEMPERATURES_CLEAN, checked.where("new_flag IS NULL"))
+    return store.refresh_table(wh, TEMPERATURES_SUSPECT, checked.where("new_flag IS NOT NULL"))
+
+
 def ingest_files(spark: SparkSession, landing: str, wh: store.Warehouse) -> int:
     """Append the CSV files under ``landing`` (a folder or glob) that the ledger has not seen.
 
