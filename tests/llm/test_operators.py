@@ -98,6 +98,30 @@ def test_short_near_copies_share_a_class(spark):
     assert (found.class_id == found.doc_id % 200).all()
 
 
+def test_classes_of_a_large_group_equal_all_pairs(spark):
+    r = random.Random(8)
+    base = prose(7, 150).split()
+    texts = []
+    for _ in range(400):  # made-up variants of one text, from nearly equal to hardly alike
+        words, edits = list(base), r.choice([1, 2, 4, 6, 9])
+        for _ in range(edits):
+            words[r.randrange(len(words))] = f"new{r.randrange(10**6)}"
+        texts.append(" ".join(words))
+    runs = [near_texts.labelled_runs(t) for t in texts]
+    own = list(range(len(texts)))
+    for i in own[:]:
+        for j in range(i):
+            similar = near_texts.aligned_similarity(runs[i], runs[j]) >= near_texts.SIMILARITY
+            if similar:
+                differing = sum((a ^ b).bit_count() for a, b in zip(*(np.array(near_texts.signature(runs[k])).view(np.uint64).tolist() for k in (i, j))))
+                assert 9 * differing <= len(runs[i]) + len(runs[j])
+                a, b = sorted((own[i], own[j]))
+                own = [a if c == b else c for c in own]
+    assert 20 < len(set(own)) < 380
+    found = near_texts.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.class_id for r in found.orderBy("doc_id").collect()] == own
+
+
 def test_word_scores_equal_a_plain_count(docs):
     found = class_model.score(docs, F.coalesce(F.col("doc_id") != 9, F.lit(True))).toPandas()
     texts = {i: t or "" for i, t in docs.select("doc_id", "text").toPandas().itertuples(index=False)}

@@ -3,8 +3,9 @@
 A text's runs of five words, each labelled with its number of earlier occurrences, are all
 different. A sketch takes the few that come first under a hash function and hashes them in text
 order, so texts share it if they hold the same passages in the same order. Texts that share one of
-several sketches are candidates. An alignment of their labelled runs within a diagonal band
-verifies them: the runs that align, over all runs of either text, must reach the similarity asked.
+several sketches are candidates, unless short signatures of their runs differ more than similar
+texts can. An alignment of their labelled runs within a diagonal band verifies them: the runs that
+align, over all runs of either text, must reach the similarity asked.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxarchive.llm.components import components
@@ -27,9 +28,11 @@ SIMILARITY = 0.8
 SKETCHES, RUNS_IN_SKETCH = 20, 5
 #: Texts of up to so many runs rarely share all runs of a sketch, so they get some more of fewer runs.
 SHORT, SHORT_SKETCHES, RUNS_IN_SHORT_SKETCH = 40, 10, 2
-#: In the first round, up to so many texts of a bucket are compared with all others in it; in each
-#: later one, as many times more.
-LEADERS = 8
+#: In the first round one text of a bucket is compared with all others in it; in each later one, up
+#: to so many times more.
+MORE_LEADERS = 32
+#: 64-bit words in a text's signature.
+SIGNATURE_WORDS = 16
 REMEMBERED = 150_000
 #: Letters and digits in lower case, and all bytes that aren't ASCII, make words.
 TO_SPACES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
@@ -84,6 +87,22 @@ def sketches(runs: np.ndarray) -> list[int]:
     return out
 
 
+def signature(runs: np.ndarray) -> list[int]:
+    """For each of 1,024 ranges of hashes, whether an odd number of the runs is in it, as bits.
+
+    Two texts' signatures differ in no more bits than there are runs in only one of them.
+    """
+    odd = np.bincount((runs >> np.uint64(54)).astype(np.int64), minlength=SIGNATURE_WORDS * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def perhaps_similar() -> Column:
+    """False for pairs of `signature`, `size` and `signature_a`, `size_a` that can't reach `SIMILARITY`."""
+    differing = " + ".join(f"bit_count(signature[{i}] ^ signature_a[{i}])" for i in range(SIGNATURE_WORDS))
+    most = (F.col("size") + F.col("size_a")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return F.expr(differing) <= most
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Aligned runs over all runs of two texts; 0 where they can't reach `SIMILARITY`.
 
@@ -118,36 +137,43 @@ def verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return both.filter(similar("runs_a", "runs_b")).select("a", "b")
 
 
-def similar_classes(members: DataFrame, runs: DataFrame) -> DataFrame:
-    """`node` and `component` of the texts similar to others in a bucket; `members`: bucket, node.
+def between_classes(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of `pairs` (a, b) that aren't connected yet."""
+    both = pairs.join(known.toDF("a", "class_a"), "a", "left").join(known.toDF("b", "class_b"), "b", "left")
+    return both.filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+
+
+def similar_classes(members: DataFrame, signatures: DataFrame, runs: DataFrame) -> DataFrame:
+    """`node` and `component` of the texts similar to others in a bucket.
 
-    In each round a few texts of every bucket are compared with all of it that isn't connected
-    with them yet. Rounds go on until all texts of a bucket are connected or have been compared.
+    `members`: bucket, node; `signatures`: node, signature, size (its number of runs). In each round
+    some texts lead: each is compared with all of its bucket that isn't connected with it and hasn't
+    led before. Of the pairs found, each text's likeliest is verified first, then those that still
+    join different classes. Rounds go on until the texts of a bucket that haven't led are all connected.
     """
     links = members.sparkSession.createDataFrame([], "a long, b long")
-    waiting, known = members.withColumn("led", F.lit(False)), links.toDF("node", "component")
+    waiting, known = members, links.toDF("node", "component")
     turn = 0
-    while True:
-        own = waiting.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        own = own.filter("not led")  # a text that has led was compared with the whole bucket
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS ** (2 * turn + 1))).alias("slot")
-        leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component")).alias("leader"))
-        leaders = stored(leaders.select("bucket", F.col("leader.node").alias("a"), F.col("leader.component").alias("component_a")))
-        pairs = own.join(leaders, "bucket").filter("component != component_a")
-        pairs = stored(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-        if pairs.isEmpty():
-            return known
-        links = stored(links.union(verified(pairs, runs)))
-        now_led = leaders.select("bucket", F.col("a").alias("node"), F.lit(True).alias("now"))
-        waiting = waiting.join(now_led, ["bucket", "node"], "left")
-        waiting = waiting.select("bucket", "node", (F.col("led") | F.col("now").isNotNull()).alias("led"))
-        known = components(links)
-        # A bucket is done once all of it is connected or at most one text hasn't led.
-        open_ = waiting.join(known, "node", "left").groupBy("bucket").agg(
-            F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"), F.sum((~F.col("led")).cast("int")).alias("left")
-        )
-        waiting = stored(waiting.join(open_.filter("low != high and left > 1").select("bucket"), "bucket", "left_semi"))
+    while not waiting.isEmpty():
+        own = waiting.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).join(signatures, "node")
+        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(MORE_LEADERS**turn)).alias("slot")
+        leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component", "signature", "size")).alias("l"))
+        leaders = stored(leaders.select("bucket", *(F.col(f"l.{c}").alias(f"{c}_a") for c in ("node", "component", "signature", "size"))))
+        pairs = own.join(leaders, (own["bucket"] == leaders["bucket"]) & (F.col("component") != F.col("component_a")) & perhaps_similar())
+        pairs = pairs.groupBy(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).agg(F.count("*").alias("buckets"))
+        pairs = stored(pairs)
+        likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("buckets", "a")).alias("a")).select("a", "b")
+        for chosen in (likeliest, pairs):
+            fresh = stored(between_classes(chosen, known))
+            if not fresh.isEmpty():
+                links = stored(links.union(verified(fresh, runs)))
+                known = components(links)
+        waiting = waiting.join(leaders.select("bucket", F.col("node_a").alias("node")), ["bucket", "node"], "left_anti")
+        component = F.coalesce("component", "node")
+        classes = waiting.join(known, "node", "left").groupBy("bucket").agg(F.min(component).alias("low"), F.max(component).alias("high"))
+        waiting = stored(waiting.join(classes.filter("low != high").select("bucket"), "bucket", "left_semi"))
         turn += 1
+    return known
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,19 +185,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     class stays: the one with the smallest key (null last), of repeated rows one.
     """
 
-    @F.pandas_udf("digest binary, buckets array<long>")
+    @F.pandas_udf("digest binary, buckets array<long>, signature array<long>, size int")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for t in batch:
                 runs = labelled_runs(t)
-                out.append((xxhash.xxh3_128_digest(runs.tobytes()), sketches(runs)) if len(runs) else (None, None))
-            yield pd.DataFrame(out, columns=["digest", "buckets"])
+                out.append((xxhash.xxh3_128_digest(runs.tobytes()), sketches(runs), signature(runs), len(runs)) if len(runs) else (None, None, None, 0))
+            yield pd.DataFrame(out, columns=["digest", "buckets", "signature", "size"])
 
     # Stored, because a second read of `docs` might number its rows otherwise.
     rows = stored(texts(docs, key, text).withColumn("row", F.monotonically_increasing_id()))
     base = stored(rows.select("row", "key", sketched("text").alias("s")).select("row", "key", "s.*"))
     same = stored(base.filter("digest is not null").groupBy("digest").agg(F.min("row").alias("node")))
+    signatures = base.select(F.col("row").alias("node"), "signature", "size")
     base = stored(base.join(same, "digest", "left").select("row", "key", F.coalesce("node", "row").alias("node"), F.when(F.col("row") == F.col("node"), F.col("buckets")).alias("buckets")))
     members = base.select(F.explode("buckets").alias("bucket"), "node")
     shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
@@ -187,7 +214,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 yield pd.DataFrame({"node": own["row"], "runs": [labelled_runs(t).tobytes() for t in own["text"]]})
 
     runs = stored(rows.select("row", F.xxhash64("row").alias("spread"), "text").mapInPandas(runs_of, "node long, runs binary"))
-    found = similar_classes(members, runs)
+    found = similar_classes(members, signatures, runs)
     classed = base.join(found, "node", "left").select("row", "key", F.coalesce("component", "node").alias("class"))
     first = F.struct(F.isnull("key"), "key", "row")
     groups = stored(classed.groupBy("class").agg(F.min(first).alias("first"), F.count("*").alias("class_size")))
