@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from wxarchive.llm import bpe, class_model, exact, language, licenses, near_texts, near_vectors, packing, toxicity, urls
+from wxarchive.llm import bpe, class_model, components, exact, language, licenses, near_texts, near_vectors, packing, toxicity, urls
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
@@ -207,3 +207,12 @@ def test_a_language_of_few_rows_is_found(spark):
     rows += [(3000, rare, "fi", "h", "x"), (3001, rare, "fi", "h", "x"), (3002, rare[:200], None, "h", "x")]
     found = {r.doc_id: r.language for r in language.identify_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert [found[i] for i in (0, 3000, 3001, 3002)] == ["en", "fi", "fi", "fi"]
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(100, 400)]
+    star = [(1000 + i, 1000) for i in range(1, 200)]
+    links = spark.createDataFrame([*chain, *star, (7, 7), (5, 3), (3, 5)], "a long, b long").repartition(7)
+    found = dict(components.components(links).collect())
+    expected = {i: 100 for i in range(100, 401)} | {1000 + i: 1000 for i in range(200)} | {3: 3, 5: 3}
+    assert found == expected

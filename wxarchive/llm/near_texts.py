@@ -137,10 +137,18 @@ def verified(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return both.filter(similar("runs_a", "runs_b")).select("a", "b")
 
 
-def between_classes(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Those of `pairs` (a, b) that aren't connected yet."""
+def classes_between(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Those of `pairs` (a, b) that aren't connected yet, with their classes `class_a` and `class_b`."""
     both = pairs.join(known.toDF("a", "class_a"), "a", "left").join(known.toDF("b", "class_b"), "b", "left")
-    return both.filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+    both = both.select("a", "b", F.coalesce("class_a", "a").alias("class_a"), F.coalesce("class_b", "b").alias("class_b"))
+    return both.filter("class_a != class_b")
+
+
+def with_links(known: DataFrame, links: DataFrame) -> DataFrame:
+    """`known` (node, component) after `links` (a, b) between its classes, or texts in none, have joined them."""
+    merged = components(links)
+    moved = known.join(merged.toDF("component", "into"), "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    return stored(moved.union(merged.join(known.select("node"), "node", "left_anti")))
 
 
 def similar_classes(members: DataFrame, signatures: DataFrame, runs: DataFrame) -> DataFrame:
@@ -148,32 +156,38 @@ def similar_classes(members: DataFrame, signatures: DataFrame, runs: DataFrame)
 
     `members`: bucket, node; `signatures`: node, signature, size (its number of runs). In each round
     some texts lead: each is compared with all of its bucket that isn't connected with it and hasn't
-    led before. Of the pairs found, each text's likeliest is verified first, then those that still
-    join different classes. Rounds go on until the texts of a bucket that haven't led are all connected.
+    led before. Of the pairs found, each text's likeliest is verified at once; the others wait for the
+    next round, and are verified if they still join different classes. Rounds go on until the
+    texts of a bucket that haven't led are all connected and no pair waits.
     """
-    links = members.sparkSession.createDataFrame([], "a long, b long")
-    waiting, known = members, links.toDF("node", "component")
-    turn = 0
-    while not waiting.isEmpty():
-        own = waiting.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).join(signatures, "node")
-        slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(MORE_LEADERS**turn)).alias("slot")
-        leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component", "signature", "size")).alias("l"))
-        leaders = stored(leaders.select("bucket", *(F.col(f"l.{c}").alias(f"{c}_a") for c in ("node", "component", "signature", "size"))))
-        pairs = own.join(leaders, (own["bucket"] == leaders["bucket"]) & (F.col("component") != F.col("component_a")) & perhaps_similar())
-        pairs = pairs.groupBy(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).agg(F.count("*").alias("buckets"))
-        pairs = stored(pairs)
-        likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("buckets", "a")).alias("a")).select("a", "b")
-        for chosen in (likeliest, pairs):
-            fresh = stored(between_classes(chosen, known))
-            if not fresh.isEmpty():
-                links = stored(links.union(verified(fresh, runs)))
-                known = components(links)
+    known = members.sparkSession.createDataFrame([], "node long, component long")
+    waiting, later = members, known.toDF("a", "b")
+    turn, searching = 0, not members.isEmpty()
+    while True:
+        chosen = later
+        if searching:
+            own = waiting.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).join(signatures, "node")
+            slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(MORE_LEADERS**turn)).alias("slot")
+            leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component", "signature", "size")).alias("l"))
+            leaders = stored(leaders.select("bucket", *(F.col(f"l.{c}").alias(f"{c}_a") for c in ("node", "component", "signature", "size"))))
+            pairs = own.join(leaders, (own["bucket"] == leaders["bucket"]) & (F.col("component") != F.col("component_a")) & perhaps_similar())
+            pairs = stored(pairs.groupBy(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).agg(F.count("*").alias("buckets")))
+            likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("buckets", "a")).alias("a")).select("a", "b")
+            chosen = later.union(likeliest)
+            later = pairs.select("a", "b").join(likeliest, ["a", "b"], "left_anti")
+        links = stored(classes_between(verified(chosen, runs), known).select("class_a", "class_b").toDF("a", "b").distinct())
+        if not links.isEmpty():
+            known = with_links(known, links)
+        if not searching:
+            return known
+        later = stored(classes_between(later, known).select("a", "b"))
         waiting = waiting.join(leaders.select("bucket", F.col("node_a").alias("node")), ["bucket", "node"], "left_anti")
         component = F.coalesce("component", "node")
         classes = waiting.join(known, "node", "left").groupBy("bucket").agg(F.min(component).alias("low"), F.max(component).alias("high"))
         waiting = stored(waiting.join(classes.filter("low != high").select("bucket"), "bucket", "left_semi"))
-        turn += 1
-    return known
+        turn, searching = turn + 1, not waiting.isEmpty()
+        if not searching and later.isEmpty():
+            return known
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
