@@ -146,9 +146,9 @@ def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
     found = scores()
     assert found[1000].base_score == pytest.approx(found[1001].base_score)
     assert found[1000].score > found[1001].score + 10
-    monkeypatch.setattr(class_model, "HELD_WORDS", 100)  # joined words count as those at hand do
-    joined = scores()
-    assert all(joined[i].score == pytest.approx(found[i].score) and joined[i].n_known == found[i].n_known for i in found)
+    monkeypatch.setattr(class_model, "CHUNK_TOKENS", 500)  # how texts are put into chunks changes nothing
+    parted = scores()
+    assert all(parted[i].score == pytest.approx(found[i].score) and parted[i].n_known == found[i].n_known for i in found)
 
 
 def test_vector_links_equal_brute_force(spark):

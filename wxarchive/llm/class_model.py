@@ -3,19 +3,22 @@
 First, the most frequent words stand for themselves and all others for their endings; these units
 are sorted into classes by exchange: each moves to the class where the class bigrams of the corpus
 become most likely, until none gains. Then every word of the training texts joins the class that its
-own neighbours' classes make most likely; only words not seen there go by their endings. A text's probability is the product of its class transitions
-and of each word's share of its class. All words and bigrams of the training texts are counted.
-Counts and classes of frequent words are at hand while texts are read; those of rare ones are joined.
+own neighbours' classes make most likely; only words not seen there go by their endings. A text's
+probability is the product of its class transitions and of each word's share of its class. All words
+and bigrams of the training texts are counted.
+
+Texts are parted into words once and kept in chunks: each holds its different words, and its texts as
+places of words among them. So a word is counted, and its class looked up, once for a chunk.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +29,8 @@ from wxarchive.llm.shared import column, stored
 WORD_UNITS, ENDING_UNITS = 512, 64
 CLASSES = 48
 EXCHANGE_ROUNDS = 8
-#: Words whose counts and classes every task holds; those of the others are joined.
-HELD_WORDS = 50_000
+#: A chunk ends with the text that brings it to so many words.
+CHUNK_TOKENS = 1 << 21
 #: The end of a text, counted as a word. Words hold no white space.
 END = b"\n"
 SMOOTHING = 0.5
@@ -95,61 +98,91 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return own
 
 
-def count_words(train: DataFrame) -> DataFrame:
-    """`word` (binary) and `n` over all texts of `train`."""
+class Places(dict):
+    """Numbers words in the order in which they first come."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[bytes] = Counter()
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        return place
+
+
+CHUNK = """chunk long, keys array<string>, training array<boolean>, lengths array<long>, places binary,
+    words array<binary>, counts array<long>, endings array<int>"""
+
+
+def in_chunks(rows: DataFrame) -> DataFrame:
+    """The texts of `rows` (key: string, text, training) in chunks.
+
+    `words` are a chunk's different words, the end first, with their `counts` in training texts and
+    the units of their `endings`. `places` has the place in `words` of every word, text by text, as
+    32-bit integers; `lengths` has each text's number of words.
+    """
+
+    def chunk(number: int, places: Places, texts: list[tuple[str, bool, np.ndarray]]) -> pd.DataFrame:
+        keys, training, own = zip(*texts, strict=True)
+        lengths, every = [len(x) for x in own], np.concatenate(own)
+        counts = np.bincount(every[np.repeat(training, lengths)], minlength=len(places))
+        row = (number, list(keys), list(training), lengths, every.tobytes(), list(places), counts, [unit_of_ending(w) for w in places])
+        return pd.DataFrame([row], columns=["chunk", "keys", "training", "lengths", "places", "words", "counts", "endings"])
+
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 33
+        places, texts, tokens = Places({END: 0}), [], 0
         for batch in batches:
-            for text in batch["text"]:
-                found.update(words_of(text))
-                if len(found) > HELD_WORDS * 8:
-                    yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-                    found.clear()
-        yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
+            for key, training, text in zip(batch["key"], batch["training"], batch["text"], strict=True):
+                texts.append((key, training, np.fromiter(map(places.__getitem__, words_of(text)), np.int32)))
+                tokens += len(texts[-1][2])
+                if tokens >= CHUNK_TOKENS:
+                    yield chunk(number, places, texts)
+                    number, places, texts, tokens = number + 1, Places({END: 0}), [], 0
+        if texts:
+            yield chunk(number, places, texts)
+
+    return rows.mapInPandas(chunks, CHUNK)
 
-    return train.mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def training_moves(chunk) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all neighbouring words in a chunk's training texts; a text follows the end of another."""
+    after = np.frombuffer(chunk.places, np.int32).astype(np.int64)
+    before = np.r_[0, after[:-1]]
+    training = np.repeat(chunk.training.astype(bool), chunk.lengths)
+    return before[training], after[training]
 
-def count_bigrams(train: DataFrame, units) -> np.ndarray:
-    """How often each unit follows each other one; a text begins after the end of another."""
+
+def count_bigrams(chunks: DataFrame, units) -> np.ndarray:
+    """How often each unit follows each other one in training texts."""
     size = WORD_UNITS + ENDING_UNITS
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums, own = np.zeros(size * size, np.int64), Units(units.value)
         for batch in batches:
-            for text in batch["text"]:
-                found = np.fromiter(map(own.__getitem__, [END, *words_of(text)]), np.int64)
-                np.add.at(sums, found[:-1] * size + found[1:], 1)
+            for chunk in batch.itertuples():
+                unit = np.fromiter(map(own.__getitem__, chunk.words), np.int64, len(chunk.words))
+                before, after = training_moves(chunk)
+                sums += np.bincount(unit[before] * size + unit[after], minlength=size * size)
         at = np.flatnonzero(sums)
         yield pd.DataFrame({"pair": at, "n": sums[at]})
 
-    pairs = train.mapInPandas(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = chunks.select("training", "lengths", "places", "words").mapInPandas(counted, "pair long, n long")
+    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(size * size, np.int64)
     out[pairs["pair"].to_numpy(np.int64)] = pairs["n"].to_numpy(np.int64)
     return out.reshape(size, size)
 
 
-def classify(train: DataFrame, units, classes: np.ndarray, between: np.ndarray) -> DataFrame:
-    """`word`, `n` and `class` of every word in `train`, by the classes that its neighbours' units are in."""
+def classify(chunks: DataFrame, units, classes: np.ndarray, between: np.ndarray) -> DataFrame:
+    """`digest` (as by xxhash64) and `class` of every word in training texts, by the classes that its neighbours' units are in."""
+    slots = 2 * CLASSES  # of the word after, then of the word before
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, found = Units(units.value), Counter()
-
-        def table() -> pd.DataFrame:
-            return pd.DataFrame({"word": [w for w, _ in found], "slot": [c for _, c in found], "n": list(found.values())})
-
+        own = Units(units.value)
         for batch in batches:
-            for text in batch["text"]:
-                words = [END, *words_of(text)]
-                near = classes[np.fromiter(map(own.__getitem__, words), np.int64, len(words))]
-                found.update(zip(words, near[1:].tolist()))
-                found.update(zip(words[1:], (near[:-1] + CLASSES).tolist()))
-                if len(found) > HELD_WORDS * 8:
-                    yield table()
-                    found.clear()
-        if found:
-            yield table()
+            for chunk in batch.itertuples():
+                near = classes[np.fromiter(map(own.__getitem__, chunk.words), np.int64, len(chunk.words))]
+                digests = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in chunk.words), np.uint64, len(chunk.words)).view(np.int64)
+                before, after = training_moves(chunk)
+                found, n = np.unique(np.r_[before * slots + near[after], after * slots + CLASSES + near[before]], return_counts=True)
+                yield pd.DataFrame({"digest": digests[found // slots], "slot": found % slots, "n": n})
 
     logs = np.log(between + SMOOTHING)
     sizes = np.log((between + SMOOTHING).sum(axis=1)), np.log((between + SMOOTHING).sum(axis=0))
@@ -157,22 +190,62 @@ def classify(train: DataFrame, units, classes: np.ndarray, between: np.ndarray)
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                near = np.zeros((len(batch), 2 * CLASSES))
+                near = np.zeros((len(batch), slots))
                 near[np.repeat(np.arange(len(batch)), batch["slots"].map(len)), np.concatenate(batch["slots"])] = np.concatenate(batch["ns"])
                 after, before = near[:, :CLASSES], near[:, CLASSES:]
                 fit = after @ logs.T + before @ logs - after.sum(axis=1)[:, None] * sizes[0] - before.sum(axis=1)[:, None] * sizes[1]
-                yield pd.DataFrame({"word": batch["word"], "n": before.sum(axis=1).astype(np.int64), "class": fit.argmax(axis=1)})
+                yield pd.DataFrame({"digest": batch["digest"], "class": fit.argmax(axis=1)})
 
-    slots = train.mapInPandas(neighbours, "word binary, slot int, n long").groupBy("word", "slot").agg(F.sum("n").alias("n"))
-    words = slots.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("s"))
-    return words.select("word", F.col("s.slot").alias("slots"), F.col("s.n").alias("ns")).mapInPandas(chosen, "word binary, n long, class int")
+    found = chunks.select("training", "lengths", "places", "words").mapInPandas(neighbours, "digest long, slot int, n long")
+    found = found.groupBy("digest", "slot").agg(F.sum("n").alias("n"))
+    words = found.groupBy("digest").agg(F.collect_list(F.struct("slot", "n")).alias("s"))  # no more than there are slots
+    return words.select("digest", F.col("s.slot").alias("slots"), F.col("s.n").alias("ns")).mapInPandas(chosen, "digest long, class int")
 
 
-class Places(dict):
-    """The place of each held word; -1 for others."""
+def with_classes(chunks: DataFrame, classed: DataFrame, unit_class: np.ndarray) -> DataFrame:
+    """One row per text: the classes of its words (one byte each, after that of an end), and sums over its words."""
 
-    def __missing__(self, word: bytes) -> int:
-        return -1
+    def looked_up(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        chunk = chunk.iloc[0]
+        classes, n = unit_class[chunk["endings"]].astype(np.uint8), np.zeros(len(chunk["endings"]), np.int64)
+        classes[known["place"]], n[known["place"]] = known["class"], known["n"]
+        places = np.frombuffer(chunk["places"], np.int32)
+        ends = np.cumsum(chunk["lengths"])
+        starts = ends - chunk["lengths"]
+        walk = np.r_[classes[0], classes[places]]
+        return pd.DataFrame({
+            "key": chunk["keys"], "training": chunk["training"], "n_tokens": chunk["lengths"],
+            "n_known": np.add.reduceat((n > 0).astype(np.int64)[places], starts),
+            "word_logs": np.add.reduceat(np.log10(n + SMOOTHING)[places], starts),
+            "classes": [walk[a : b + 1].tobytes() for a, b in zip(starts, ends, strict=True)],
+        })
+
+    known = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(classed, "word").select(F.col("chunk").alias("in_chunk"), "place", "n", "class")
+    texts = chunks.select("chunk", "keys", "training", "lengths", "places", "endings")
+    schema = "key string, training boolean, n_tokens long, n_known long, word_logs double, classes binary"
+    return texts.groupBy("chunk").cogroup(known.groupBy("in_chunk")).applyInPandas(looked_up, schema)
+
+
+def moves_of(classes: bytes) -> np.ndarray:
+    """Each step from class to class as one number."""
+    own = np.frombuffer(classes, np.uint8).astype(np.int64)
+    return own[:-1] * CLASSES + own[1:]
+
+
+def count_moves(found: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in the texts of `found`."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for classes in batch["classes"]:
+                sums += np.bincount(moves_of(classes), minlength=len(sums))
+        yield pd.DataFrame({"move": np.arange(len(sums)), "n": sums})
+
+    out = np.zeros(CLASSES * CLASSES)
+    for move, n in found.select("classes").mapInPandas(counted, "move int, n long").groupBy("move").agg(F.sum("n")).collect():
+        out[move] = n
+    return out.reshape(CLASSES, CLASSES)
 
 
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,62 +256,21 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     model). Null and empty texts consist of their end. Without training rows every word is equally
     unlikely. Repeated rows are scored, and counted in training, each.
     """
-    rows = docs.select(column(key).alias("key"), F.coalesce(column(text), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    context = rows.sparkSession.sparkContext
-    train = rows.filter("training").select("text")
-    counts = stored(count_words(train))
+    own = column(key)
+    rows = docs.select(own.cast("string").alias("key"), F.coalesce(column(text), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    chunks = stored(in_chunks(rows))
+    counts = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).filter("w.counts > 0")
+    counts = stored(counts.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(WORD_UNITS).toPandas()
-    units = context.broadcast({bytes(w): i for i, w in enumerate(top["word"])})
-    bigrams = count_bigrams(train, units)
+    units = rows.sparkSession.sparkContext.broadcast({bytes(w): i for i, w in enumerate(top["word"])})
+    bigrams = count_bigrams(chunks, units)
     unit_class = exchange(bigrams)
     between = np.zeros((CLASSES, CLASSES))
     np.add.at(between, (unit_class[:, None], unit_class[None, :]), bigrams)
-    classed = stored(classify(train, units, unit_class, between))
-    top = classed.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
-    held = context.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, top["class"].to_numpy(np.int64), np.log10(top["n"].to_numpy(float) + SMOOTHING)))
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, held_class, held_log = held.value
-        places = Places(places)
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            out = []
-            for text in batch["text"]:
-                words = [END, *words_of(text)]
-                at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-                known = at >= 0
-                own = np.zeros(len(words), np.int64)
-                own[known] = held_class[at[known]]
-                for i in np.flatnonzero(~known):
-                    own[i] = unit_class[unit_of_ending(words[i])]
-                moves, both = own[:-1] * CLASSES + own[1:], known[:-1] & known[1:]
-                codes, times = np.unique(moves[both], return_counts=True)
-                rare = np.flatnonzero(~both)
-                # A held word needs no join, so the rare one beside it stands in its place.
-                a = [words[i + 1] if known[i] else words[i] for i in rare]
-                b = [words[i] if known[i + 1] else words[i + 1] for i in rare]
-                new = at[1:][known[1:]]
-                out.append((row, len(words) - 1, len(new), float(held_log[new].sum()), codes, times, a, b, moves[rare], known[:-1][rare], known[1:][rare]))
-                row += 1
-            columns = ["row", "n_tokens", "n_held", "held", "codes", "times", "a", "b", "move", "held_a", "held_b"]
-            yield pd.DataFrame(out, columns=columns).assign(key=batch["key"].to_numpy(), training=batch["training"].to_numpy())
-
-    kind = rows.schema["key"].dataType.simpleString()
-    schema = f"row long, n_tokens long, n_held long, held double, codes array<int>, times array<int>, a array<binary>, b array<binary>, move array<int>, held_a array<boolean>, held_b array<boolean>, key {kind}, training boolean"
-    texts_ = stored(rows.mapInPandas(read, schema))
-    rare = texts_.select("row", F.explode(F.arrays_zip("a", "b", "move", "held_a", "held_b")).alias("w")).select("row", "w.*")
-    rare = rare.join(classed.select(F.col("word").alias("a"), F.col("class").alias("class_a")), "a", "left")
-    rare = rare.join(classed.select(F.col("word").alias("b"), F.col("class").alias("class_b"), "n"), "b", "left")
-    from_, to = F.floor(F.col("move") / CLASSES), F.col("move") % CLASSES
-    from_ = F.when(F.col("held_a"), from_).otherwise(F.coalesce("class_a", from_))
-    to = F.when(F.col("held_b"), to).otherwise(F.coalesce("class_b", to))
-    rare = rare.groupBy("row").agg(
-        F.collect_list((from_ * CLASSES + to).cast("int")).alias("more"),
-        F.sum(F.when(~F.col("held_b") & F.isnotnull("n"), 1).otherwise(0)).alias("n_rare"),
-        F.sum(F.when(~F.col("held_b"), F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).otherwise(0.0)).alias("rare_logs"),
-    )
-    found = stored(texts_.drop("a", "b", "move", "held_a", "held_b").join(rare, "row", "left").withColumn("more", F.coalesce("more", F.array().cast("array<int>"))))
+    classed = counts.withColumn("digest", F.xxhash64("word")).join(classify(chunks, units, unit_class, between), "digest")
+    classed = stored(classed.select("word", "n", "class"))
+    found = stored(with_classes(chunks, classed, unit_class))
 
     # The share of a word in its class needs the class's tokens and how many different words they are.
     between = count_moves(found.filter("training"))
@@ -249,33 +281,15 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     steps = (moves - np.log10(size_of + SMOOTHING * (words_in + 1))[None, :]).ravel()
 
     @F.pandas_udf("double")
-    def walked(codes: pd.Series, times: pd.Series, more: pd.Series) -> pd.Series:
-        return pd.Series([float(steps[c.astype(int)] @ t + steps[m.astype(int)].sum()) for c, t, m in zip(codes, times, more, strict=True)], dtype=float)
+    def walked(classes: pd.Series) -> pd.Series:
+        return pd.Series([float(steps[moves_of(c)].sum()) for c in classes], dtype=float)
 
-    logs = F.col("held") + F.coalesce("rare_logs", F.lit(0.0))
     every = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return found.select(
-        F.col("key").alias(key),
+        F.col("key").cast(docs.select(own).schema[0].dataType).alias(key),
         "n_tokens",
-        (F.col("n_held") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * every).alias("base_score"),
-        (logs + walked("codes", "times", "more")).alias("score"),
+        (F.col("word_logs") - F.col("n_tokens") * every).alias("base_score"),
+        (F.col("word_logs") + walked("classes")).alias("score"),
     )
-
-
-def count_moves(found: DataFrame) -> np.ndarray:
-    """How often each class follows each other one in the texts of `found`."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
-            for codes, times, more in zip(batch["codes"], batch["times"], batch["more"], strict=True):
-                sums[codes] += times
-                np.add.at(sums, more.astype(int), 1)
-        yield pd.DataFrame({"move": np.arange(len(sums)), "n": sums})
-
-    out = np.zeros(CLASSES * CLASSES)
-    for move, n in found.select("codes", "times", "more").mapInPandas(counted, "move int, n long").groupBy("move").agg(F.sum("n")).collect():
-        out[move] = n
-    return out.reshape(CLASSES, CLASSES)
