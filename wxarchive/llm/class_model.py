@@ -30,7 +30,13 @@ WORD_UNITS, ENDING_UNITS = 512, 64
 CLASSES = 48
 EXCHANGE_ROUNDS = 8
 #: A chunk ends with the text that brings it to so many words.
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 20
+#: A word's neighbours are summed up in two steps, the first over at most so many groups of chunks.
+CHUNK_GROUPS = 4096
+#: Classes of the word after, then of the word before.
+SLOTS = 2 * CLASSES
+#: How often a word has a neighbour of a class.
+NEAR = np.dtype([("slot", "u1"), ("n", "<u8")])
 #: The end of a text, counted as a word. Words hold no white space.
 END = b"\n"
 SMOOTHING = 0.5
@@ -170,36 +176,63 @@ def count_bigrams(chunks: DataFrame, units) -> np.ndarray:
     return out.reshape(size, size)
 
 
+def in_pieces(owner: np.ndarray, slot: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Each owner once, and its slots and counts as bytes; `owner` is in order."""
+    near = np.empty(len(owner), NEAR)
+    near["slot"], near["n"] = slot, n
+    starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
+    ends = np.r_[starts[1:], len(owner)][: len(starts)] * NEAR.itemsize
+    every = near.tobytes()
+    return owner[starts], [every[a:b] for a, b in zip((starts * NEAR.itemsize).tolist(), ends.tolist(), strict=True)]
+
+
+def summed(pieces: pd.Series) -> np.ndarray:
+    """The counts of each row's pieces by slot."""
+    own = [b"".join(x) for x in pieces]
+    near = np.frombuffer(b"".join(own), NEAR)
+    row = np.repeat(np.arange(len(own)), np.array([len(x) // NEAR.itemsize for x in own], np.int64))
+    return np.bincount(row * SLOTS + near["slot"], near["n"], len(own) * SLOTS).reshape(-1, SLOTS)
+
+
 def classify(chunks: DataFrame, units, classes: np.ndarray, between: np.ndarray) -> DataFrame:
-    """`digest` (as by xxhash64) and `class` of every word in training texts, by the classes that its neighbours' units are in."""
-    slots = 2 * CLASSES  # of the word after, then of the word before
+    """`digest` (as by xxhash64) and `class` of every word in training texts, by the classes that its neighbours' units are in.
+
+    The more often a chunk has a word, the more groups its chunks are dealt over, so no task has to
+    hold a frequent word's neighbours in all chunks.
+    """
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Units(units.value)
         for batch in batches:
             for chunk in batch.itertuples():
                 near = classes[np.fromiter(map(own.__getitem__, chunk.words), np.int64, len(chunk.words))]
-                digests = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in chunk.words), np.uint64, len(chunk.words)).view(np.int64)
                 before, after = training_moves(chunk)
-                found, n = np.unique(np.r_[before * slots + near[after], after * slots + CLASSES + near[before]], return_counts=True)
-                yield pd.DataFrame({"digest": digests[found // slots], "slot": found % slots, "n": n})
+                found, n = np.unique(np.r_[before * SLOTS + near[after], after * SLOTS + CLASSES + near[before]], return_counts=True)
+                places, pieces = in_pieces(found // SLOTS, found % SLOTS, n)
+                digests = np.fromiter((xxhash.xxh64_intdigest(chunk.words[i], 42) for i in places), np.uint64, len(places)).view(np.int64)
+                groups = zlib.crc32(str(chunk.chunk).encode()) % np.clip(chunk.counts[places], 1, CHUNK_GROUPS)
+                yield pd.DataFrame({"digest": digests, "group": groups, "near": pieces})
+
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sums = summed(batch["near"])
+            row, slot = np.nonzero(sums)
+            row, pieces = in_pieces(row, slot, sums[row, slot])
+            yield pd.DataFrame({"digest": batch["digest"].to_numpy()[row], "near": pieces})
 
     logs = np.log(between + SMOOTHING)
     sizes = np.log((between + SMOOTHING).sum(axis=1)), np.log((between + SMOOTHING).sum(axis=0))
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                near = np.zeros((len(batch), slots))
-                near[np.repeat(np.arange(len(batch)), batch["slots"].map(len)), np.concatenate(batch["slots"])] = np.concatenate(batch["ns"])
-                after, before = near[:, :CLASSES], near[:, CLASSES:]
-                fit = after @ logs.T + before @ logs - after.sum(axis=1)[:, None] * sizes[0] - before.sum(axis=1)[:, None] * sizes[1]
-                yield pd.DataFrame({"digest": batch["digest"], "class": fit.argmax(axis=1)})
-
-    found = chunks.select("training", "lengths", "places", "words").mapInPandas(neighbours, "digest long, slot int, n long")
-    found = found.groupBy("digest", "slot").agg(F.sum("n").alias("n"))
-    words = found.groupBy("digest").agg(F.collect_list(F.struct("slot", "n")).alias("s"))  # no more than there are slots
-    return words.select("digest", F.col("s.slot").alias("slots"), F.col("s.n").alias("ns")).mapInPandas(chosen, "digest long, class int")
+            near = summed(batch["near"])
+            after, before = near[:, :CLASSES], near[:, CLASSES:]
+            fit = after @ logs.T + before @ logs - after.sum(axis=1)[:, None] * sizes[0] - before.sum(axis=1)[:, None] * sizes[1]
+            yield pd.DataFrame({"digest": batch["digest"], "class": fit.argmax(axis=1)})
+
+    found = chunks.select("chunk", "training", "lengths", "places", "words", "counts").mapInPandas(neighbours, "digest long, group int, near binary")
+    found = found.groupBy("digest", "group").agg(F.collect_list("near").alias("near")).select("digest", "near").mapInPandas(merged, "digest long, near binary")
+    return found.groupBy("digest").agg(F.collect_list("near").alias("near")).mapInPandas(chosen, "digest long, class int")
 
 
 def with_classes(chunks: DataFrame, classed: DataFrame, unit_class: np.ndarray) -> DataFrame:
