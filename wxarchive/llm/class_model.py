@@ -231,8 +231,9 @@ def classify(chunks: DataFrame, units, classes: np.ndarray, between: np.ndarray)
             yield pd.DataFrame({"digest": batch["digest"], "class": fit.argmax(axis=1)})
 
     found = chunks.select("chunk", "training", "lengths", "places", "words", "counts").mapInPandas(neighbours, "digest long, group int, near binary")
-    found = found.groupBy("digest", "group").agg(F.collect_list("near").alias("near")).select("digest", "near").mapInPandas(merged, "digest long, near binary")
-    return found.groupBy("digest").agg(F.collect_list("near").alias("near")).mapInPandas(chosen, "digest long, class int")
+    # Dealt out first: lists that are begun before a shuffle only make it larger.
+    found = found.repartition("digest", "group").groupBy("digest", "group").agg(F.collect_list("near").alias("near")).select("digest", "near").mapInPandas(merged, "digest long, near binary")
+    return found.repartition("digest").groupBy("digest").agg(F.collect_list("near").alias("near")).mapInPandas(chosen, "digest long, class int")
 
 
 def with_classes(chunks: DataFrame, classed: DataFrame, unit_class: np.ndarray) -> DataFrame:
