@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wxarchive import codes, tables
 from wxarchive.functions.calendar import month_days_over_years
 from wxarchive.functions.units import feet_to_metres
-from wxarchive.operators import analytics, climate, distribution, enrich, history, places, quality, records, slices
+from wxarchive.operators import analytics, climate, distribution, drought, enrich, history, places, quality, records, slices
 from wxarchive.plans.inputs import ArchiveInputs
 
 CLIMATE_PERIOD = (1991, 2020)
@@ -401,6 +401,11 @@ def rain_return_levels(spark: SparkSession, folder: str, weather_table: str | No
     return records.rain_return_levels(_in(spark, folder, weather_table).daily, (10, 50, 100), min_years=20, min_pct=MIN_PCT)
 
 
+def drought_index(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
+    """How unusually dry or wet the last three months were, per station and month."""
+    return drought.drought_index(_in(spark, folder, weather_table).daily, months=3, min_years=20, min_pct=MIN_PCT)
+
+
 def robust_temperature_trend(spark: SparkSession, folder: str, weather_table: str | None = None) -> DataFrame:
     """Median slope of yearly mean highs per station, with a rank test of the trend."""
     return records.robust_temperature_trend(_in(spark, folder, weather_table).daily, min_years=10, min_pct=MIN_PCT)
