@@ -135,6 +135,13 @@ def test_word_scores_equal_a_plain_count(docs):
         assert own.base_score == pytest.approx(base) and own.n_known == sum(counts[w] > 0 for w in words)
 
 
+def test_word_scores_without_rows_or_training_rows(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    assert class_model.score(docs.limit(0), F.lit(True)).collect() == []
+    found = class_model.score(docs, F.lit(False)).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in found} == {(1, 3, 0, 0), (2, 1, 0, 0)}
+
+
 def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
     r = random.Random(5)
     some = lambda kind: f"{kind}{int(600 * r.random() ** 2)}xyz"  # all with one ending, high numbers rare
