@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxarchive import tables
-from wxarchive.operators import sizing
+from wxarchive.operators import analytics, sizing
+from wxarchive.sinks import current
 from wxarchive.sinks import tables as store
+from wxarchive.sinks.scratch import kept
 
 ROWS, SHARE = 2000, 200
 
@@ -35,3 +37,13 @@ def test_load(spark, weather, scratch_dir):
     wh = store.Warehouse(spark, database="shared_load", root=f"{scratch_dir}/wh")
     store.write_load(wh, weather, "load-1")
     assert_shared(spark.table(wh.name("weather")))
+
+
+def test_merge_into_current_state(spark, weather, scratch_dir):
+    wh = store.Warehouse(spark, database="shared_merge", root=f"{scratch_dir}/wh")
+    current.merge_observations(wh, weather)
+    assert_shared(spark.table(wh.name("weather_current")))
+
+
+def test_current_state(weather):
+    assert_shared(kept(analytics.current_state(weather)))

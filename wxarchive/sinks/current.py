@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wxarchive import tables
 from wxarchive.operators.analytics import current_state
+from wxarchive.operators.sizing import tasks_for
 from wxarchive.sinks.tables import Warehouse
 
 WEATHER_CURRENT = tables.TableSpec(
@@ -30,10 +31,12 @@ def merge_observations(wh: Warehouse, weather: DataFrame) -> DataFrame:
     years = [r[0] for r in incoming.select(F.year("date")).distinct().collect()]
     if years:
         existing = wh.spark.table(name).where(F.col("year").isin(years)).drop("year")
-        merged = current_state(existing.unionByName(incoming)).withColumn("year", F.year("date"))
+        rows = existing.unionByName(incoming)
+        merged = current_state(rows).withColumn("year", F.year("date"))
         folder = wh.new_folder(WEATHER_CURRENT.name)
         # Range partitioning splits a year, and a station holding many of its rows, across tasks.
-        merged = merged.repartitionByRange("year", "station_id", "date").sortWithinPartitions("year", "station_id", "date")
+        keys = ["year", "station_id", "date"]
+        merged = merged.repartitionByRange(tasks_for(rows), *keys).sortWithinPartitions(*keys)
         merged.write.partitionBy("year").parquet(folder)
         wh.switch(WEATHER_CURRENT.name, {f"year = {y}": f"{folder}/year={y}" for y in years})
     return wh.table(WEATHER_CURRENT)
