@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxarchive import tables
-from wxarchive.operators import analytics, sizing
+from wxarchive.operators import analytics, quality, sizing
 from wxarchive.sinks import current
 from wxarchive.sinks import tables as store
 from wxarchive.sinks.scratch import kept
@@ -47,3 +47,11 @@ def test_merge_into_current_state(spark, weather, scratch_dir):
 
 def test_current_state(weather):
     assert_shared(kept(analytics.current_state(weather)))
+
+
+def test_grain(weather):
+    """Every row comes twice here; the rows are dealt out before anything is sorted or grouped."""
+    found = quality.grain_violations(weather.unionByName(weather))
+    assert {tuple(r)[3:] for r in found.collect()} == {(2, 1, 1)} and found.count() == ROWS
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [station_id" in plan and plan.rstrip().count("Aggregate", plan.index("RepartitionByExpression")) == 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions import parsing
 from wxarchive.functions.calendar import period_days
-from wxarchive.operators.sizing import broadcast_if_bounded
+from wxarchive.operators.sizing import broadcast_if_bounded, tasks_for
 from wxarchive.operators.slices import slice_observations, us_states_only
 from wxarchive.sources.observations import with_header_check
 
@@ -45,14 +45,12 @@ def primary_key_violations(countries: DataFrame, states: DataFrame, stations: Da
 def grain_violations(weather: DataFrame) -> DataFrame:
     """(station_id, date, element) combinations on more than one row, NULL equal to NULL.
 
-    Rows are first reduced to one per key, value and file (repeats inside a file and
-    whole-file copies collapse there) and shuffled by key. Their totals over each key then
-    tell which keys are repeated; only these get the two distinct counts, whose row
-    expansion would be costly for all. The observations are read once.
+    Rows are dealt out by key and counted there. Only repeated keys get the two distinct counts,
+    whose row expansion would be costly for all.
     """
     key = ["station_id", "date", "element"]
-    reduced = weather.groupBy(*key, "data_value", "source_file_path").agg(F.count(F.lit(1)).alias("n"))
-    repeated = reduced.withColumn("row_count", F.sum("n").over(Window.partitionBy(*key))).where(F.col("row_count") > 1)
+    dealt = weather.select(*key, "data_value", "source_file_path").repartition(tasks_for(weather), *key)
+    repeated = dealt.withColumn("row_count", F.count(F.lit(1)).over(Window.partitionBy(*key))).where(F.col("row_count") > 1)
     return repeated.groupBy(*key, "row_count").agg(
         F.count_distinct("data_value").alias("value_count"),
         F.count_distinct("source_file_path").alias("file_count"),
