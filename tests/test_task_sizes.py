@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxarchive import tables
-from wxarchive.operators import analytics, quality, sizing
+from wxarchive.operators import analytics, history, quality, sizing
 from wxarchive.sinks import current
 from wxarchive.sinks import tables as store
 from wxarchive.sinks.scratch import kept
@@ -49,6 +49,11 @@ def test_current_state(weather):
     assert_shared(kept(analytics.current_state(weather)))
 
 
+def test_history(spark, weather):
+    files = spark.sql("SELECT 'a.csv' AS file_path, TIMESTAMP '2025-01-01' AS landed_at")
+    assert_shared(kept(history.observation_history(weather, files)))
+
+
 def test_grain(weather):
     """Every row comes twice here; the rows are dealt out before anything is sorted or grouped."""
     found = quality.grain_violations(weather.unionByName(weather))

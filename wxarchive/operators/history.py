@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.operators.analytics import NEWEST_FIRST
-from wxarchive.operators.sizing import broadcast_if_bounded
+from wxarchive.operators.sizing import broadcast_if_bounded, tasks_for
 
 
 def observation_history(weather: DataFrame, files: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def observation_history(weather: DataFrame, files: DataFrame) -> DataFrame:
     landed = files.select(F.col("file_path").alias("source_file_path"), F.col("landed_at").cast("timestamp").alias("landed_at"))
     known = weather.where(F.col("station_id").isNotNull() & F.col("date").isNotNull()).join(broadcast_if_bounded(landed), "source_file_path")
     # Files that landed together count together; most keys have a single row left after this.
-    known = known.groupBy(*key, "landed_at").agg(F.max(F.struct(*NEWEST_FIRST)).alias("newest"))
+    known = known.repartition(tasks_for(known), *key).groupBy(*key, "landed_at").agg(F.max(F.struct(*NEWEST_FIRST)).alias("newest"))
     of_key = Window.partitionBy(*key).orderBy("landed_at")
     current = F.max("newest").over(of_key)
     states = known.select(*key, "landed_at", F.struct(current["data_value"].alias("data_value"), current["q_flag"].alias("q_flag")).alias("now"))
