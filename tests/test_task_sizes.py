@@ -45,6 +45,11 @@ def test_merge_into_current_state(spark, weather, scratch_dir):
     assert_shared(spark.table(wh.name("weather_current")))
 
 
+def test_clustered_folder(spark, weather, scratch_dir):
+    store.write_clustered(weather, f"{scratch_dir}/by_year")
+    assert_shared(store.read_clustered(spark, f"{scratch_dir}/by_year"))
+
+
 def test_current_state(weather):
     assert_shared(kept(analytics.current_state(weather)))
 
