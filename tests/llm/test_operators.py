@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from wxarchive.llm import bpe, class_model, components, exact, language, licenses, near_texts, near_vectors, packing, toxicity, urls
+from wxarchive.llm.shared import stored
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
@@ -122,6 +123,18 @@ def test_classes_of_a_large_group_equal_all_pairs(spark):
     assert [r.class_id for r in found.orderBy("doc_id").collect()] == own
 
 
+def test_words_are_classed_in_one_row_for_each_chunk_and_share(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CHUNK_TOKENS", 500)
+    texts = [(str(i), prose(i, 120), i % 5 > 0) for i in range(20)]
+    chunks = stored(class_model.in_chunks(spark.createDataFrame(texts, "key string, text string, training boolean").coalesce(1)))
+    units = spark.sparkContext.broadcast({})
+    classes = np.arange(class_model.WORD_UNITS + class_model.ENDING_UNITS) % class_model.CLASSES
+    rows = class_model.classify(chunks, units, classes, np.ones((class_model.CLASSES, class_model.CLASSES))).collect()
+    assert 1 < chunks.count() and len(rows) <= chunks.count() ** 2
+    words = {w for _, t, training in texts if training for w in class_model.words_of(t)}
+    assert sum(sum(r.words_in or []) for r in rows) == len(words)
+
+
 def test_word_scores_equal_a_plain_count(docs):
     found = class_model.score(docs, F.coalesce(F.col("doc_id") != 9, F.lit(True))).toPandas()
     texts = {i: t or "" for i, t in docs.select("doc_id", "text").toPandas().itertuples(index=False)}

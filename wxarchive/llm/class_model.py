@@ -8,7 +8,9 @@ probability is the product of its class transitions and of each word's share of
 and bigrams of the training texts are counted.
 
 Texts are parted into words once and kept in chunks: each holds its different words, and its texts as
-places of words among them. So a word is counted, and its class looked up, once for a chunk.
+places of words among them. So a word is counted, and its class looked up, once for a chunk. The words
+of all chunks are dealt out in shares, which hold every chunk's record of their words; a share finds
+the classes and answers each chunk.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +32,8 @@ CLASSES = 48
 EXCHANGE_ROUNDS = 8
 #: A chunk ends with the text that brings it to so many words.
 CHUNK_TOKENS = 1 << 20
-#: A word's neighbours are summed up in two steps, the first over at most so many groups of chunks.
-CHUNK_GROUPS = 4096
 #: Classes of the word after, then of the word before.
 SLOTS = 2 * CLASSES
-#: How often a word has a neighbour of a class.
-NEAR = np.dtype([("slot", "u1"), ("n", "<u8")])
 #: The end of a text, counted as a word. Words hold no white space.
 END = b"\n"
 SMOOTHING = 0.5
@@ -112,24 +109,34 @@ class Places(dict):
         return place
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers in few bytes. First come the lowest bytes of all, so that the high ones, mostly zeros, take little room."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(values: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zlib.decompress(values), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 CHUNK = """chunk long, keys array<string>, training array<boolean>, lengths array<long>, places binary,
-    words array<binary>, counts array<long>, endings array<int>"""
+    words array<binary>, counts array<long>"""
 
 
 def in_chunks(rows: DataFrame) -> DataFrame:
     """The texts of `rows` (key: string, text, training) in chunks.
 
-    `words` are a chunk's different words, the end first, with their `counts` in training texts and
-    the units of their `endings`. `places` has the place in `words` of every word, text by text, as
-    32-bit integers; `lengths` has each text's number of words.
+    `words` are a chunk's different words, the end first, with their `counts` in training texts.
+    `places` has the place in `words` of every word, text by text, as packed 32-bit integers;
+    `lengths` has each text's number of words.
     """
 
     def chunk(number: int, places: Places, texts: list[tuple[str, bool, np.ndarray]]) -> pd.DataFrame:
         keys, training, own = zip(*texts, strict=True)
         lengths, every = [len(x) for x in own], np.concatenate(own)
         counts = np.bincount(every[np.repeat(training, lengths)], minlength=len(places))
-        row = (number, list(keys), list(training), lengths, every.tobytes(), list(places), counts, [unit_of_ending(w) for w in places])
-        return pd.DataFrame([row], columns=["chunk", "keys", "training", "lengths", "places", "words", "counts", "endings"])
+        row = (number, list(keys), list(training), lengths, packed(every), list(places), counts)
+        return pd.DataFrame([row], columns=["chunk", "keys", "training", "lengths", "places", "words", "counts"])
 
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 33
@@ -149,7 +156,7 @@ def in_chunks(rows: DataFrame) -> DataFrame:
 
 def training_moves(chunk) -> tuple[np.ndarray, np.ndarray]:
     """The places of all neighbouring words in a chunk's training texts; a text follows the end of another."""
-    after = np.frombuffer(chunk.places, np.int32).astype(np.int64)
+    after = unpacked(chunk.places, np.int32).astype(np.int64)
     before = np.r_[0, after[:-1]]
     training = np.repeat(chunk.training.astype(bool), chunk.lengths)
     return before[training], after[training]
@@ -176,74 +183,70 @@ def count_bigrams(chunks: DataFrame, units) -> np.ndarray:
     return out.reshape(size, size)
 
 
-def in_pieces(owner: np.ndarray, slot: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Each owner once, and its slots and counts as bytes; `owner` is in order."""
-    near = np.empty(len(owner), NEAR)
-    near["slot"], near["n"] = slot, n
-    starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
-    ends = np.r_[starts[1:], len(owner)][: len(starts)] * NEAR.itemsize
-    every = near.tobytes()
-    return owner[starts], [every[a:b] for a, b in zip((starts * NEAR.itemsize).tolist(), ends.tolist(), strict=True)]
-
-
-def summed(pieces: pd.Series) -> np.ndarray:
-    """The counts of each row's pieces by slot."""
-    own = [b"".join(x) for x in pieces]
-    near = np.frombuffer(b"".join(own), NEAR)
-    row = np.repeat(np.arange(len(own)), np.array([len(x) // NEAR.itemsize for x in own], np.int64))
-    return np.bincount(row * SLOTS + near["slot"], near["n"], len(own) * SLOTS).reshape(-1, SLOTS)
-
+def classify(chunks: DataFrame, units, unit_class: np.ndarray, between: np.ndarray) -> DataFrame:
+    """The class of every word by the classes that its neighbours' units are in, or by its ending if no training text has it.
 
-def classify(chunks: DataFrame, units, classes: np.ndarray, between: np.ndarray) -> DataFrame:
-    """`digest` (as by xxhash64) and `class` of every word in training texts, by the classes that its neighbours' units are in.
-
-    The more often a chunk has a word, the more groups its chunks are dealt over, so no task has to
-    hold a frequent word's neighbours in all chunks.
+    One row per chunk and share of the words: `chunk`, the words' `places` there, their `classes` and
+    `n`, how often all training texts have them. One row of each share has `words_in`, its number of
+    different training words by class. There are as many shares as chunks, so neither grows with the corpus.
     """
+    shares = max(1, chunks.count())
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Units(units.value)
         for batch in batches:
             for chunk in batch.itertuples():
-                near = classes[np.fromiter(map(own.__getitem__, chunk.words), np.int64, len(chunk.words))]
+                near = unit_class[np.fromiter(map(own.__getitem__, chunk.words), np.int64, len(chunk.words))]
+                share = np.fromiter(map(zlib.crc32, chunk.words), np.int64, len(chunk.words)) % shares
+                order = np.argsort(share, kind="stable")
+                rank = np.argsort(order)
                 before, after = training_moves(chunk)
-                found, n = np.unique(np.r_[before * SLOTS + near[after], after * SLOTS + CLASSES + near[before]], return_counts=True)
-                places, pieces = in_pieces(found // SLOTS, found % SLOTS, n)
-                digests = np.fromiter((xxhash.xxh64_intdigest(chunk.words[i], 42) for i in places), np.uint64, len(places)).view(np.int64)
-                groups = zlib.crc32(str(chunk.chunk).encode()) % np.clip(chunk.counts[places], 1, CHUNK_GROUPS)
-                yield pd.DataFrame({"digest": digests, "group": groups, "near": pieces})
-
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sums = summed(batch["near"])
-            row, slot = np.nonzero(sums)
-            row, pieces = in_pieces(row, slot, sums[row, slot])
-            yield pd.DataFrame({"digest": batch["digest"].to_numpy()[row], "near": pieces})
+                found, times = np.unique(np.r_[rank[before] * SLOTS + near[after], rank[after] * SLOTS + CLASSES + near[before]], return_counts=True)
+                owner, slot = np.divmod(found, SLOTS)
+                widths = np.bincount(owner, minlength=len(order)).astype(np.uint8)
+                starts = np.flatnonzero(np.r_[True, np.diff(share[order]) > 0])
+                ends = np.r_[starts[1:], len(order)]
+                rows = []
+                for a, b, c, d in zip(starts, ends, np.searchsorted(owner, starts), np.searchsorted(owner, ends), strict=True):
+                    words = zlib.compress(b" ".join(chunk.words[order[a:b]]), 1)
+                    rows.append((share[order[a]], chunk.chunk, words, packed(order[a:b].astype(np.int32)), packed(chunk.counts[order[a:b]]), packed(widths[a:b]), packed(slot[c:d].astype(np.uint8)), packed(times[c:d])))
+                yield pd.DataFrame(rows, columns=["share", "chunk", "words", "places", "counts", "widths", "slots", "times"])
 
     logs = np.log(between + SMOOTHING)
     sizes = np.log((between + SMOOTHING).sum(axis=1)), np.log((between + SMOOTHING).sum(axis=0))
 
-    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            near = summed(batch["near"])
-            after, before = near[:, :CLASSES], near[:, CLASSES:]
-            fit = after @ logs.T + before @ logs - after.sum(axis=1)[:, None] * sizes[0] - before.sum(axis=1)[:, None] * sizes[1]
-            yield pd.DataFrame({"digest": batch["digest"], "class": fit.argmax(axis=1)})
+    def chosen(rows: pd.DataFrame) -> pd.DataFrame:
+        every = lambda name, kind: np.concatenate([unpacked(x, kind) for x in rows[name]])
+        own = [zlib.decompress(x).split(b" ") for x in rows["words"]]
+        known: dict[bytes, int] = {}
+        word = np.array([known.setdefault(w, len(known)) for ws in own for w in ws])
+        n = np.bincount(word, every("counts", np.int64)).astype(np.int64)
+        slots = np.repeat(word, every("widths", np.uint8)) * SLOTS + every("slots", np.uint8)
+        near = np.bincount(slots, every("times", np.int64), len(known) * SLOTS).reshape(-1, SLOTS)
+        after, before = near[:, :CLASSES], near[:, CLASSES:]
+        fit = after @ logs.T + before @ logs - after.sum(axis=1)[:, None] * sizes[0] - before.sum(axis=1)[:, None] * sizes[1]
+        classes = np.where(n > 0, fit.argmax(axis=1), unit_class[[unit_of_ending(w) for w in known]]).astype(np.uint8)
+        ends = np.cumsum([len(ws) for ws in own])[:-1]
+        return pd.DataFrame({
+            "chunk": rows["chunk"], "places": rows["places"],
+            "classes": [packed(x) for x in np.split(classes[word], ends)], "n": [packed(x) for x in np.split(n[word], ends)],
+            "words_in": [np.bincount(classes[n > 0], minlength=CLASSES), *[None] * (len(rows) - 1)],
+        })
 
-    found = chunks.select("chunk", "training", "lengths", "places", "words", "counts").mapInPandas(neighbours, "digest long, group int, near binary")
-    # Dealt out first: lists that are begun before a shuffle only make it larger.
-    found = found.repartition("digest", "group").groupBy("digest", "group").agg(F.collect_list("near").alias("near")).select("digest", "near").mapInPandas(merged, "digest long, near binary")
-    return found.repartition("digest").groupBy("digest").agg(F.collect_list("near").alias("near")).mapInPandas(chosen, "digest long, class int")
+    schema = "share long, chunk long, words binary, places binary, counts binary, widths binary, slots binary, times binary"
+    shared = chunks.select("chunk", "training", "lengths", "places", "words", "counts").mapInPandas(dealt, schema)
+    return shared.groupBy("share").applyInPandas(chosen, "chunk long, places binary, classes binary, n binary, words_in array<long>")
 
 
-def with_classes(chunks: DataFrame, classed: DataFrame, unit_class: np.ndarray) -> DataFrame:
+def with_classes(chunks: DataFrame, classed: DataFrame) -> DataFrame:
     """One row per text: the classes of its words (one byte each, after that of an end), and sums over its words."""
 
     def looked_up(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         chunk = chunk.iloc[0]
-        classes, n = unit_class[chunk["endings"]].astype(np.uint8), np.zeros(len(chunk["endings"]), np.int64)
-        classes[known["place"]], n[known["place"]] = known["class"], known["n"]
-        places = np.frombuffer(chunk["places"], np.int32)
+        every = lambda name, kind: np.concatenate([unpacked(x, kind) for x in known[name]])
+        order = np.argsort(every("places", np.int32))
+        classes, n = every("classes", np.uint8)[order], every("n", np.int64)[order]
+        places = unpacked(chunk["places"], np.int32)
         ends = np.cumsum(chunk["lengths"])
         starts = ends - chunk["lengths"]
         walk = np.r_[classes[0], classes[places]]
@@ -254,10 +257,9 @@ def with_classes(chunks: DataFrame, classed: DataFrame, unit_class: np.ndarray)
             "classes": [walk[a : b + 1].tobytes() for a, b in zip(starts, ends, strict=True)],
         })
 
-    known = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(classed, "word").select(F.col("chunk").alias("in_chunk"), "place", "n", "class")
-    texts = chunks.select("chunk", "keys", "training", "lengths", "places", "endings")
+    texts, known = chunks.select("chunk", "keys", "training", "lengths", "places"), classed.drop("words_in")
     schema = "key string, training boolean, n_tokens long, n_known long, word_logs double, classes binary"
-    return texts.groupBy("chunk").cogroup(known.groupBy("in_chunk")).applyInPandas(looked_up, schema)
+    return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(looked_up, schema)
 
 
 def moves_of(classes: bytes) -> np.ndarray:
@@ -294,23 +296,22 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     rows = docs.select(own.cast("string").alias("key"), F.coalesce(column(text), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     chunks = stored(in_chunks(rows))
     counts = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).filter("w.counts > 0")
-    counts = stored(counts.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    counts = counts.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(WORD_UNITS).toPandas()
     units = rows.sparkSession.sparkContext.broadcast({bytes(w): i for i, w in enumerate(top["word"])})
     bigrams = count_bigrams(chunks, units)
     unit_class = exchange(bigrams)
     between = np.zeros((CLASSES, CLASSES))
     np.add.at(between, (unit_class[:, None], unit_class[None, :]), bigrams)
-    classed = counts.withColumn("digest", F.xxhash64("word")).join(classify(chunks, units, unit_class, between), "digest")
-    classed = stored(classed.select("word", "n", "class"))
-    found = stored(with_classes(chunks, classed, unit_class))
+    classed = stored(classify(chunks, units, unit_class, between))
+    found = stored(with_classes(chunks, classed))
 
     # The share of a word in its class needs the class's tokens and how many different words they are.
     between = count_moves(found.filter("training"))
-    size_of, words_in = np.zeros(CLASSES), np.zeros(CLASSES)
-    for c, n, words in classed.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
-        size_of[c], words_in[c] = n, words
+    size_of, words_in = between.sum(axis=0), np.zeros(CLASSES)
+    for c, words in classed.select(F.posexplode("words_in")).groupBy("pos").agg(F.sum("col")).collect():
+        words_in[c] = words
+    total, distinct = int(size_of.sum()), int(words_in.sum())
     moves = np.log10((between + SMOOTHING) / (between + SMOOTHING).sum(axis=1, keepdims=True))
     steps = (moves - np.log10(size_of + SMOOTHING * (words_in + 1))[None, :]).ravel()
 
