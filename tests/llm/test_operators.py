@@ -123,6 +123,18 @@ def test_classes_of_a_large_group_equal_all_pairs(spark):
     assert [r.class_id for r in found.orderBy("doc_id").collect()] == own
 
 
+def test_texts_that_share_many_buckets_meet_once(spark):
+    rows = [(b, n, n, [0] * near_texts.SIGNATURE_WORDS, 50, list(range(12))) for b in range(12) for n in range(1, 40)]
+    own = spark.createDataFrame(rows, "bucket long, node long, component long, signature array<long>, size int, buckets array<long>")
+    leaders = own.filter("node = IF(bucket < 6, 1, 2)").drop("buckets")
+    leaders = leaders.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "signature", "size")))
+    found = near_texts.candidates(own, leaders)
+    buckets = {(r.a, r.b): r.buckets for r in found.collect()}
+    assert buckets == {(1, 2): 12} | {(a, b): 6 for a in (1, 2) for b in range(3, 40)}
+    tree = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_min(array_intersect(buckets" in tree  # a condition of the join, which makes one row for each leader's pair
+
+
 def test_words_are_classed_in_one_row_for_each_chunk_and_share(spark, monkeypatch):
     monkeypatch.setattr(class_model, "CHUNK_TOKENS", 500)
     texts = [(str(i), prose(i, 120), i % 5 > 0) for i in range(20)]

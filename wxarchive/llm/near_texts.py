@@ -103,6 +103,22 @@ def perhaps_similar() -> Column:
     return F.expr(differing) <= most
 
 
+def candidates(own: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts and leaders that may be similar, and in how many `buckets` they met.
+
+    `own`: bucket, node, component, signature, size, buckets (all of the node's); `leaders`: the same
+    of each bucket's leaders, named `node_a` and so on, but for their buckets. However many buckets
+    two texts share, only the first that one leads makes a pair of them. If the other led that
+    bucket before, they have met.
+    """
+    led = leaders.groupBy("node_a").agg(F.collect_list("bucket").alias("led"))
+    leaders = leaders.withColumnRenamed("bucket", "bucket_a").join(led, "node_a")
+    shared = F.array_intersect("buckets", "led")
+    apart = F.col("component") != F.col("component_a")
+    met = own.join(leaders, (F.col("bucket") == F.col("bucket_a")) & apart & perhaps_similar() & (F.col("bucket") == F.array_min(shared)))
+    return met.groupBy(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).agg(F.sum(F.size(shared)).alias("buckets"))
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Aligned runs over all runs of two texts; 0 where they can't reach `SIMILARITY`.
 
@@ -154,8 +170,8 @@ def with_links(known: DataFrame, links: DataFrame) -> DataFrame:
 def similar_classes(members: DataFrame, signatures: DataFrame, runs: DataFrame) -> DataFrame:
     """`node` and `component` of the texts similar to others in a bucket.
 
-    `members`: bucket, node; `signatures`: node, signature, size (its number of runs). In each round
-    some texts lead: each is compared with all of its bucket that isn't connected with it and hasn't
+    `members`: bucket, node; `signatures`: node, signature, size (its number of runs), buckets.
+    In each round some texts lead: each is compared with all of its bucket that isn't connected with it and hasn't
     led before. Of the pairs found, each text's likeliest is verified at once; the others wait for the
     next round, and are verified if they still join different classes. Rounds go on until the
     texts of a bucket that haven't led are all connected and no pair waits.
@@ -170,8 +186,7 @@ def similar_classes(members: DataFrame, signatures: DataFrame, runs: DataFrame)
             slot = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(MORE_LEADERS**turn)).alias("slot")
             leaders = own.groupBy("bucket", slot).agg(F.min(F.struct("node", "component", "signature", "size")).alias("l"))
             leaders = stored(leaders.select("bucket", *(F.col(f"l.{c}").alias(f"{c}_a") for c in ("node", "component", "signature", "size"))))
-            pairs = own.join(leaders, (own["bucket"] == leaders["bucket"]) & (F.col("component") != F.col("component_a")) & perhaps_similar())
-            pairs = stored(pairs.groupBy(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).agg(F.count("*").alias("buckets")))
+            pairs = stored(candidates(own, leaders))
             likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("buckets", "a")).alias("a")).select("a", "b")
             chosen = later.union(likeliest)
             later = pairs.select("a", "b").join(likeliest, ["a", "b"], "left_anti")
@@ -212,11 +227,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = stored(texts(docs, key, text).withColumn("row", F.monotonically_increasing_id()))
     base = stored(rows.select("row", "key", sketched("text").alias("s")).select("row", "key", "s.*"))
     same = stored(base.filter("digest is not null").groupBy("digest").agg(F.min("row").alias("node")))
-    signatures = base.select(F.col("row").alias("node"), "signature", "size")
+    signatures = base.select(F.col("row").alias("node"), "signature", "size", "buckets")
     base = stored(base.join(same, "digest", "left").select("row", "key", F.coalesce("node", "row").alias("node"), F.when(F.col("row") == F.col("node"), F.col("buckets")).alias("buckets")))
     members = base.select(F.explode("buckets").alias("bucket"), "node")
     shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket", "left_semi"))
+    signatures = stored(signatures.join(members.select("node").distinct(), "node", "left_semi"))
     spread = F.xxhash64("node").alias("spread")
     bits = rows.sparkSession.sparkContext.broadcast(noted(members.select(spread)))
 
