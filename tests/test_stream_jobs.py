@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.plans import reports
 from wxarchive.plans.inputs import ArchiveInputs
+from wxarchive.sources.observations import RAW_COLUMNS
 from wxarchive.streaming import jobs
 
 
@@ -44,3 +45,21 @@ def test_upsert_stream_equals_batch_current_state(spark, small):
     expected = as_multiset(reports.current_observations(spark, small))
     assert got == expected
     assert all(n == 1 for n in got.values())
+
+
+def test_staging_does_not_sort_rows_by_file(spark, scratch_dir):
+    """Even if Spark wouldn't broadcast the file listing by itself, made-up rows of two files stay in turns."""
+    spark.range(2).selectExpr(
+        "concat(id, '.csv') AS file_path", "'ID' AS header", "TIMESTAMP '2024-01-01' AS file_modification_time", "TIMESTAMP '2025-01-01' AS landed_at"
+    ).write.parquet(f"{scratch_dir}/landed_files.parquet")
+    texts = [f"CAST(id AS STRING) AS {c}" for c in RAW_COLUMNS]
+    rows = spark.range(100, numPartitions=1).selectExpr(*texts, "concat(id % 2, '.csv') AS file_path")
+    rows.write.parquet(f"{scratch_dir}/observation_rows.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.stage(spark, scratch_dir, f"{scratch_dir}/staging")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    staged = spark.read.parquet(f"{scratch_dir}/staging").where("has_row")
+    assert [r["id"] for r in staged.collect()] == [str(i) for i in range(100)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive import tables
+from wxarchive.operators.sizing import broadcast_if_bounded
 from wxarchive.plans.inputs import read_input
 from wxarchive.sinks import tables as store
 from wxarchive.sinks.current import WEATHER_CURRENT
@@ -40,7 +41,8 @@ def stage(spark: SparkSession, folder: str, staging: str, since: str | None = No
     """Add the rows of the files landed from ``since`` on and before ``until`` to the staging folder.
 
     One more row without values (``has_row`` false) stands for each file, so that files
-    without rows are seen, too.
+    without rows are seen, too. The file listing is broadcast after a size check: joined by
+    a shuffle, all rows of a file would be sorted in one task.
     """
     files = read_input(spark, folder, "landed_files")
     if since is not None:
@@ -48,7 +50,7 @@ def stage(spark: SparkSession, folder: str, staging: str, since: str | None = No
     if until is not None:
         files = files.where(F.col("landed_at") < F.lit(until).cast("timestamp"))
     files = files.select("file_path", "header", "file_modification_time")
-    rows = read_input(spark, folder, "observation_rows").join(files, "file_path").withColumn("has_row", F.lit(True))
+    rows = read_input(spark, folder, "observation_rows").join(broadcast_if_bounded(files), "file_path").withColumn("has_row", F.lit(True))
     both = rows.unionByName(files.withColumn("has_row", F.lit(False)), allowMissingColumns=True)
     both.select(*RAW_COLUMNS, "file_path", "header", "file_modification_time", "has_row").write.mode("append").parquet(staging)
 
